@@ -33,6 +33,8 @@ def read_bronze_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFram
         .option("quote", '"')
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("multiLine", False)
         .csv(paths)
     )
