@@ -298,7 +298,7 @@ SELECT transaction_id, count(*) AS copies,
        (SELECT count(*) FROM (SELECT DISTINCT * FROM price_paid_history p
                               WHERE p.transaction_id = h.transaction_id)) AS versions,
        bool_or(coalesce(record_status = 'D', false)) AS has_deletion,
-       list_sort(list_distinct(list(price) FILTER (WHERE price IS NOT NULL))) AS prices
+       coalesce(list_sort(list_distinct(list(price) FILTER (WHERE price IS NOT NULL))), []) AS prices
 FROM price_paid_history h WHERE transaction_id IS NOT NULL
 GROUP BY transaction_id HAVING count(*) >= 2
 """
