@@ -167,3 +167,12 @@ def test_silver_columns_and_types(feed):
     ]
     types = dict(silver.dtypes)
     assert types["transfer_date"] == "date" and types["year"] == "int" and types["price"] == "int"
+
+
+def test_default_cap_keeps_every_row_and_smaller_p_removes(spark):
+    prices = spark.range(1, 10001).select(F.col("id").cast("int").alias("price"))
+    assert cleaning.cap_keeps_everything(0.995, 0.01)
+    assert not cleaning.cap_keeps_everything(0.995, 0.001) and not cleaning.cap_keeps_everything(0.995, 0.0)
+    assert cleaning.apply_price_cap(prices).count() == 10000
+    kept = cleaning.apply_price_cap(prices, p=0.9, rel_error=0.01).count()
+    assert 8900 <= kept <= 9100

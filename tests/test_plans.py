@@ -28,12 +28,19 @@ def test_no_python_and_no_pairwise_joins(spark, data_root):
 def test_silver_scan_prunes_and_pushes_filters(spark, data_root):
     text = plan(queries.silver(spark, f"{data_root}/sf0.001"))
     pushed = text.split("PushedFilters: [")[1].split("]")[0]
-    for f in ["EqualTo(record_status,A)", "GreaterThan(price,0)", "IsNotNull(postcode)", "LessThanOrEqual(price,ScalarSubquery"]:
+    for f in ["EqualTo(record_status,A)", "GreaterThan(price,0)", "IsNotNull(postcode)"]:
         assert f in pushed, f
+    # The default cap cannot remove a row, so no quantile pass is planned.
+    assert "Subquery" not in text
     # paon, saon and locality are not silver columns and are never read.
     assert "paon" not in text.split("ReadSchema:")[1].split("\n")[0]
 
 
+def test_exact_cap_is_a_scalar_subquery_pushed_to_the_scan(spark, data_root):
+    text = plan(queries.trim_outliers_exact(spark, f"{data_root}/sf0.001"))
+    assert "LessThanOrEqual(price,ScalarSubquery" in text.split("PushedFilters: [")[1].split("]")[0]
+
+
 def test_tagging_broadcasts_the_area_lookup(spark, data_root):
     text = plan(queries.tagged(spark, f"{data_root}/sf0.001"))
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text

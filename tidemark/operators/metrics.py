@@ -15,10 +15,28 @@ from pyspark.sql import functions as F
 
 from tidemark.calendar import BASELINE, BNO_ONLY
 from tidemark.functions.columns import pct_change, round_half_away, year_month
-from tidemark.functions.medians import group_stats, mean_of, merge_counts, stats_from_counts, value_counts
+from tidemark.functions.medians import IDS, N, group_stats, mean_of, merge_counts, stats_from_counts, value_counts
 from tidemark.operators.cohorts import COMMUNITY_TIERS
 
 DISTRICT_KEYS = ["postcode_district", "county", "hk_concentration"]
+PERIOD_KEYS = ["postcode_district", "county", "period", "hk_concentration", "is_hk_community"]
+MONTH_KEYS = ["postcode_district", "county", "year_month", "hk_concentration", "is_hk_community", "period"]
+
+
+def sale_counts(tagged: DataFrame) -> DataFrame:
+    """Sales counted per (district, county, month, tier, period, price).
+
+    Every gold table is a roll-up of this one table: counts add up across months,
+    districts or tiers, and exact medians, volumes and means all come from counts.
+    So the gold job reads silver once, whatever the number of tables it builds.
+    """
+    return value_counts(with_year_month(tagged), MONTH_KEYS)
+
+
+def _counts_at(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A counted table at exactly ``keys``, rolled up when it is finer."""
+    have = [c for c in counts.columns if c not in ("price", N, IDS)]
+    return counts if sorted(have) == sorted(keys) else merge_counts(counts, keys)
 
 
 def price_by_postcode_period(tagged: DataFrame) -> DataFrame:
@@ -26,8 +44,12 @@ def price_by_postcode_period(tagged: DataFrame) -> DataFrame:
 
     A null county forms its own group; the mean is rounded to 2 places.
     """
-    keys = ["postcode_district", "county", "period", "hk_concentration", "is_hk_community"]
-    stats = group_stats(tagged, keys)
+    return price_by_postcode_period_from(value_counts(tagged, PERIOD_KEYS))
+
+
+def price_by_postcode_period_from(counts: DataFrame) -> DataFrame:
+    keys = PERIOD_KEYS
+    stats = stats_from_counts(_counts_at(counts, keys), keys)
     return stats.select(
         *keys,
         F.col("median").alias("median_price"),
@@ -46,8 +68,12 @@ def price_monthly_timeseries(tagged: DataFrame) -> DataFrame:
     ``period`` is part of the key, so a month that spans two periods (January and
     July 2021) gives two rows; months without sales have none.
     """
-    keys = ["postcode_district", "county", "year_month", "hk_concentration", "is_hk_community", "period"]
-    stats = group_stats(with_year_month(tagged), keys)
+    return price_monthly_timeseries_from(sale_counts(tagged))
+
+
+def price_monthly_timeseries_from(counts: DataFrame) -> DataFrame:
+    keys = MONTH_KEYS
+    stats = stats_from_counts(_counts_at(counts, keys), keys)
     return stats.select(*keys, F.col("median").alias("median_price"), F.col("ids").alias("txn_count"))
 
 
@@ -79,11 +105,26 @@ def uplift(
     aggregate instead of a join.
     """
     keys = list(keys)
+    return uplift_from(value_counts(tagged.filter(F.col("period").isin(base, target)), [*keys, "period"]),
+                       base, target, keys, base_prefix, target_prefix, require_keys)
+
+
+def uplift_from(
+    counts: DataFrame,
+    base: str,
+    target: str,
+    keys: Sequence[str] = DISTRICT_KEYS,
+    base_prefix: str = "base",
+    target_prefix: str = "target",
+    require_keys: Sequence[str] | None = None,
+) -> DataFrame:
+    """:func:`uplift` over a counted table that has ``keys`` and ``period``."""
+    keys = list(keys)
     required = list(keys if require_keys is None else require_keys)
-    rows = tagged.filter(F.col("period").isin(base, target))
+    rows = counts.filter(F.col("period").isin(base, target))
     for k in required:
         rows = rows.filter(F.col(k).isNotNull())
-    stats = stats_from_counts(value_counts(rows, [*keys, "period"]), [*keys, "period"], spread=keys)
+    stats = stats_from_counts(_counts_at(rows, [*keys, "period"]), [*keys, "period"], spread=keys)
 
     def pick(col: str, label: str):
         return F.max(F.when(F.col("period") == label, F.col(col)))
@@ -131,7 +172,13 @@ def cohort_vs_national(tagged: DataFrame, time_keys: Sequence[str], with_count:
     tier counts summed, so the sales are read and shuffled once for both medians.
     """
     time_keys = list(time_keys)
-    counts = value_counts(tagged, [*time_keys, "hk_concentration"])
+    return cohort_vs_national_from(value_counts(tagged, [*time_keys, "hk_concentration"]), time_keys, with_count)
+
+
+def cohort_vs_national_from(counts: DataFrame, time_keys: Sequence[str], with_count: bool = False) -> DataFrame:
+    """:func:`cohort_vs_national` over a counted table with ``time_keys`` and the tier."""
+    time_keys = list(time_keys)
+    counts = _counts_at(counts, [*time_keys, "hk_concentration"])
     tiers = stats_from_counts(
         counts.filter(F.col("hk_concentration").isin(COMMUNITY_TIERS)),
         [*time_keys, "hk_concentration"],
@@ -222,11 +269,16 @@ def district_county_conflicts(silver: DataFrame) -> DataFrame:
     )
 
 
-def gold_tables(tagged: DataFrame) -> dict[str, DataFrame]:
-    """The four gold tables of one tagged silver."""
+def gold_tables_from(counts: DataFrame) -> dict[str, DataFrame]:
+    """The four gold tables from the :func:`sale_counts` of one tagged silver."""
     return {
-        "price_by_postcode_period": price_by_postcode_period(tagged),
-        "price_monthly_timeseries": price_monthly_timeseries(tagged),
-        "uplift_summary": uplift_summary(tagged),
-        "hk_vs_national_comparison": hk_vs_national_comparison(tagged),
+        "price_by_postcode_period": price_by_postcode_period_from(counts),
+        "price_monthly_timeseries": price_monthly_timeseries_from(counts),
+        "uplift_summary": uplift_from(counts, BASELINE, BNO_ONLY, DISTRICT_KEYS, "baseline", "bno"),
+        "hk_vs_national_comparison": cohort_vs_national_from(counts, ["period"]),
     }
+
+
+def gold_tables(tagged: DataFrame) -> dict[str, DataFrame]:
+    """The four gold tables of one tagged silver."""
+    return gold_tables_from(sale_counts(tagged))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tidemark.calendar import DEFAULT_CALENDAR, PolicyCalendar
 from tidemark.operators import cleaning, cohorts, metrics, updates
 from tidemark.schemas import FEED_COLUMNS, GOLD_TABLES
+from tidemark.session import shared_dir
 from tidemark.sources import drops, sinks
 
 COUNT_SCHEMA = "stage string, row_count bigint"
@@ -133,8 +134,13 @@ def silver_to_gold(
     """Build and replace the four gold tables from committed silver; returns
     ``table_name``, ``row_count`` per table written."""
     tagged = cohorts.tag(sinks.read_silver(spark, silver_path), document, calendar)
+    # Silver is read once: the sales counted per (district, county, month, tier,
+    # period, price) are checkpointed to the shared folder, and every gold table
+    # rolls up from them.
+    shared_dir(spark)
+    sale_counts = metrics.sale_counts(tagged).checkpoint(eager=True)
     counts = []
-    for name, table in metrics.gold_tables(tagged).items():
+    for name, table in metrics.gold_tables_from(sale_counts).items():
         counts.append((name, sinks.write_gold(table, f"{gold_root.rstrip('/')}/{name}")))
     return spark.createDataFrame(counts, TABLE_COUNT_SCHEMA)
 
