@@ -1,15 +1,24 @@
-"""Exact grouped medians that stay distributed under skew.
+"""Exact grouped medians and quantiles that stay distributed under skew.
 
 Spark's built-in ``median`` keeps a value-to-count map per group and merges every
-partial map of a group in one task, in memory. Here rows are first counted per
-(group, value): that aggregate combines map-side and hashes on the value too, so a
-hot group (one district may hold a tenth of all sales) spreads over many tasks.
-Only the distinct values of a group then meet in one task, where a running sum
-over the sorted values finds the two middle ranks. Sorting spills to disk, so a
-group with many distinct prices never has to fit in memory.
-
-The same counted table also yields volumes, sums and means, so one pass over the
-rows gives every measure of a group.
+partial map of a group in one task, in memory. Here the work is split so that no
+task ever holds more than a fixed number of rows of one group:
+
+1. Rows are counted per (group, value). The aggregate combines map-side and hashes
+   on the value too, so a hot group (one district may hold a third of all sales)
+   spreads over many tasks.
+2. Values fall into buckets of ``2**BUCKET_BITS`` consecutive integers. Hashed on
+   (group, bucket), each task orders at most ``2**BUCKET_BITS`` values of a bucket
+   and keeps running counts within it.
+3. One row per bucket goes to a window per group that orders the buckets and gives
+   each bucket's first rank. A group has at most ``2**(31 - BUCKET_BITS)`` buckets of
+   32-bit values, and in practice a few hundred.
+4. The one or two buckets holding the wanted ranks (a small table that also carries
+   the group totals) are joined back on (group, bucket), where the counts already
+   sit, and the values at those ranks are picked.
+
+The counted table also yields volumes, sums and means, so one pass over the rows
+gives every measure of a group.
 """
 
 from __future__ import annotations
@@ -23,6 +32,9 @@ from pyspark.sql import functions as F
 N = "_n"  # rows with a non-null value
 IDS = "_ids"  # rows with a non-null id
 
+# Width of a value bucket: 2**12 consecutive integers.
+BUCKET_BITS = 12
+
 
 def value_counts(
     df: DataFrame,
@@ -43,40 +55,107 @@ def merge_counts(counts: DataFrame, keys: Sequence[str], value: str = "price") -
     return counts.groupBy(*keys, value).agg(F.sum(N).alias(N), F.sum(IDS).alias(IDS))
 
 
+def ranks_from_counts(
+    counts: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    ranks: dict[str, Column],
+) -> DataFrame:
+    """The value at given 1-based ranks of each group of a counted table.
+
+    ``ranks`` maps an output name to a rank expression over ``_size`` (the group's
+    count of non-null values). Returns ``keys``, one column per rank (null when the
+    rank falls outside 1.._size), and the group's ``rows``, ``ids`` and ``total``.
+
+    The group is carried as one struct column, whose equality treats null fields as
+    equal, so a null key (a null county) is a group like any other and the joins
+    below stay plain equi-joins on the existing partitioning.
+    """
+    keys = list(keys)
+    group = F.struct(*[F.col(k) for k in keys]) if keys else F.struct(F.lit(0).alias("_all"))
+    bucketed = counts.select(
+        group.alias("_g"), F.shiftright(F.col(value), BUCKET_BITS).alias("_b"), value, N, IDS
+    )
+    # Totals per (group, bucket): a hash aggregate that combines map-side.
+    buckets = bucketed.groupBy("_g", "_b").agg(
+        F.sum(N).alias("_bn"),
+        F.sum(IDS).alias("_bids"),
+        F.sum(F.col(value).cast("long") * F.col(N)).alias("_btotal"),
+    )
+    # Ordering a group's buckets gives each bucket's first rank.
+    in_order = Window.partitionBy("_g").orderBy(F.col("_b").asc_nulls_first())
+    whole = Window.partitionBy("_g")
+    located = buckets.select(
+        "_g",
+        "_b",
+        "_bn",
+        (F.sum("_bn").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_bn")).alias(
+            "_before"
+        ),
+        F.sum("_bn").over(whole).alias("_size"),
+        F.sum("_bids").over(whole).alias("_gids"),
+        F.sum("_btotal").over(whole).alias("_gtotal"),
+        F.row_number().over(in_order).alias("_first"),
+    )
+    located = located.withColumns({f"_r_{name}": expr for name, expr in ranks.items()})
+
+    def holds(name: str) -> Column:
+        r = F.col(f"_r_{name}")
+        return F.col("_b").isNotNull() & (F.col("_before") < r) & (r <= F.col("_before") + F.col("_bn"))
+
+    # The buckets that hold a wanted rank, plus each group's first bucket, which
+    # carries the group totals even when the group has no value.
+    keep = F.col("_first") == 1
+    for name in ranks:
+        keep = keep | holds(name)
+    targets = located.filter(keep).select(
+        F.col("_g").alias("_tg"),
+        F.col("_b").alias("_tb"),
+        "_size",
+        "_gids",
+        "_gtotal",
+        *[(F.col(f"_r_{name}") - F.col("_before")).alias(f"_at_{name}") for name in ranks],
+        *[holds(name).alias(f"_in_{name}") for name in ranks],
+    )
+    inside = targets.join(bucketed, (F.col("_tg") == F.col("_g")) & (F.col("_tb") == F.col("_b")), "left")
+    # Running counts inside the chosen buckets only: at most 2**BUCKET_BITS values
+    # of one bucket are ordered in a task.
+    in_bucket = Window.partitionBy("_tg", "_tb").orderBy(F.col(value).asc_nulls_first())
+    inside = inside.withColumn(
+        "_upto", F.sum(N).over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    picked = inside.groupBy("_tg").agg(
+        *[
+            F.min(F.when(F.col(f"_in_{name}") & (F.col("_upto") >= F.col(f"_at_{name}")), F.col(value))).alias(name)
+            for name in ranks
+        ],
+        F.first("_size").alias("rows"),
+        F.first("_gids").alias("ids"),
+        F.first("_gtotal").alias("total"),
+    )
+    return picked.select(*[F.col(f"_tg.{k}").alias(k) for k in keys], *ranks, "rows", "ids", "total")
+
+
 def stats_from_counts(
     counts: DataFrame,
     keys: Sequence[str],
     value: str = "price",
-    spread: Sequence[str] | None = None,
 ) -> DataFrame:
     """Exact median, row count, id count and value sum per group of a counted table.
 
     Returns ``keys`` plus ``median`` (double; for an even count the mean of the two
     middle values), ``rows`` (rows with a value), ``ids`` (rows with an id) and
-    ``total`` (sum of values, as a long).
-
-    ``spread`` names a subset of ``keys`` to hash the counted rows on. Results come
-    out partitioned on it, so a later aggregate or join on those columns needs no
-    further shuffle.
+    ``total`` (sum of values, as a long). See :func:`ranks_from_counts`.
     """
-    keys = list(keys)
-    part = list(spread) if spread else keys
-    counted = counts.repartition(*[F.col(k) for k in part]) if spread else counts
-    by_value = Window.partitionBy(*keys).orderBy(F.col(value).asc_nulls_first())
-    running = F.sum(N).over(by_value.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    n_group = F.sum(N).over(Window.partitionBy(*keys))
-    ranked = counted.select(*keys, value, N, IDS, running.alias("_cum"), n_group.alias("_size"))
-    lo = F.floor((F.col("_size") + 1) / 2)
-    hi = F.floor(F.col("_size") / 2) + 1
-    valued = F.col(value).isNotNull()
-    lo_val = F.min(F.when(valued & (F.col("_cum") >= lo), F.col(value)))
-    hi_val = F.min(F.when(valued & (F.col("_cum") >= hi), F.col(value)))
-    return ranked.groupBy(*keys).agg(
-        ((lo_val.cast("double") + hi_val.cast("double")) / F.lit(2.0)).alias("median"),
-        F.sum(N).alias("rows"),
-        F.sum(IDS).alias("ids"),
-        F.sum(F.col(value).cast("long") * F.col(N)).alias("total"),
+    size = F.col("_size")
+    picked = ranks_from_counts(
+        counts,
+        keys,
+        value,
+        {"_lo": F.floor((size + 1) / 2), "_hi": F.floor(size / 2) + 1},
     )
+    median = (F.col("_lo").cast("double") + F.col("_hi").cast("double")) / F.lit(2.0)
+    return picked.select(*keys, median.alias("median"), "rows", "ids", "total")
 
 
 def group_stats(
@@ -84,10 +163,9 @@ def group_stats(
     keys: Sequence[str],
     value: str = "price",
     id_col: str | None = "transaction_id",
-    spread: Sequence[str] | None = None,
 ) -> DataFrame:
     """``stats_from_counts`` over the rows of ``df``; see there."""
-    return stats_from_counts(value_counts(df, keys, value, id_col), keys, value, spread)
+    return stats_from_counts(value_counts(df, keys, value, id_col), keys, value)
 
 
 def mean_of(stats_total: str = "total", stats_rows: str = "rows") -> Column:

@@ -23,11 +23,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.calendar import DEFAULT_CALENDAR, PolicyCalendar
 from tidemark.functions.columns import normalize_postcode, parse_feed_date, postcode_district, status_is
+from tidemark.functions.medians import ranks_from_counts, value_counts
 from tidemark.schemas import FEED_COLUMNS, SILVER_COLUMNS
 
 SALE_DATE = "_sale_date"
@@ -119,16 +120,14 @@ def exact_quantile(df: DataFrame, value: str, p: float) -> DataFrame:
     """One row: the smallest value whose ascending rank is at least ceil(p * N).
 
     Ranks are 1-based and ties are counted. ``p`` is taken as a decimal, so the
-    ceiling is exact. Rows are first counted per distinct value (a distributed,
-    map-side combined aggregate); only distinct values are ordered to find the rank.
-    Null when there are no rows.
+    ceiling is exact. Rows are counted per distinct value (a distributed, map-side
+    combined aggregate) and the rank is found by bucket, then within one bucket
+    (see :func:`tidemark.functions.medians.ranks_from_counts`), so no task orders
+    all distinct values. Null when there are no rows.
     """
-    counts = df.filter(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
-    n = F.sum("_n").over(Window.partitionBy())
-    cum = F.sum("_n").over(Window.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    target = F.ceil(F.lit(Decimal(str(p))) * n)
-    ranked = counts.select(value, cum.alias("_cum"), target.alias("_target"))
-    return ranked.agg(F.min(F.when(F.col("_cum") >= F.col("_target"), F.col(value))).alias("cap"))
+    counts = value_counts(df, [], value, None)
+    target = F.ceil(F.lit(Decimal(str(p))) * F.col("_size"))
+    return ranks_from_counts(counts, [], value, {"cap": target}).select("cap")
 
 
 def price_cap(

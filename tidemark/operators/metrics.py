@@ -100,9 +100,8 @@ def uplift(
 
     A group needs rows in both periods, and non-null values in ``require_keys``
     (all of ``keys`` by default). Both periods are aggregated in one pass: rows
-    are counted per (group, period, price), hashed on the group alone, so the
-    per-period medians come out already co-located and pair up in a final
-    aggregate instead of a join.
+    are counted per (group, period, price), and the two per-period medians of a
+    group pair up in a final aggregate instead of a join.
     """
     keys = list(keys)
     return uplift_from(value_counts(tagged.filter(F.col("period").isin(base, target)), [*keys, "period"]),
@@ -124,7 +123,7 @@ def uplift_from(
     rows = counts.filter(F.col("period").isin(base, target))
     for k in required:
         rows = rows.filter(F.col(k).isNotNull())
-    stats = stats_from_counts(_counts_at(rows, [*keys, "period"]), [*keys, "period"], spread=keys)
+    stats = stats_from_counts(_counts_at(rows, [*keys, "period"]), [*keys, "period"])
 
     def pick(col: str, label: str):
         return F.max(F.when(F.col("period") == label, F.col(col)))
@@ -182,7 +181,6 @@ def cohort_vs_national_from(counts: DataFrame, time_keys: Sequence[str], with_co
     tiers = stats_from_counts(
         counts.filter(F.col("hk_concentration").isin(COMMUNITY_TIERS)),
         [*time_keys, "hk_concentration"],
-        spread=time_keys,
     )
     national = stats_from_counts(merge_counts(counts, time_keys), time_keys)
     joined = tiers.join(national.select(*time_keys, F.col("median").alias("national_median_price")), time_keys)
@@ -218,7 +216,7 @@ def national_median_by_period(tagged: DataFrame) -> DataFrame:
 
 def tier_median_by_period(tagged: DataFrame) -> DataFrame:
     """Median price per period and tier over community rows only."""
-    stats = group_stats(tagged.filter(F.col("is_hk_community")), ["period", "hk_concentration"], spread=["period"])
+    stats = group_stats(tagged.filter(F.col("is_hk_community")), ["period", "hk_concentration"])
     return stats.select("period", "hk_concentration", F.col("median").alias("hk_median_price"))
 
 
