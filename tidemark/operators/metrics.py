@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.calendar import BASELINE, BNO_ONLY
@@ -267,6 +267,54 @@ def district_county_conflicts(silver: DataFrame) -> DataFrame:
     )
 
 
+def property_type_mix(tagged: DataFrame) -> DataFrame:
+    """Sales, share of sales and median price per property type within each
+    district, county and period.
+
+    A district's median can rise because more detached houses sold, not because
+    prices rose; the mix separates the two. ``share_pct`` is the type's share of the
+    group's sales (rows), rounded to 2 places.
+    """
+    keys = ["postcode_district", "county", "period", "property_type"]
+    stats = group_stats(tagged, keys)
+    group = Window.partitionBy("postcode_district", "county", "period")
+    return stats.select(
+        *keys,
+        F.col("ids").alias("txn_volume"),
+        round_half_away(F.try_divide(F.col("rows") * F.lit(100.0), F.sum("rows").over(group))).alias("share_pct"),
+        F.col("median").alias("median_price"),
+    )
+
+
+def new_build_premium(tagged: DataFrame) -> DataFrame:
+    """Median price of new builds against established homes per district, county and
+    period, for groups with both; ``premium_pct`` is the new-build premium."""
+    keys = ["postcode_district", "county", "period"]
+    rows = tagged.filter(F.col("old_new").isin("Y", "N"))
+    stats = group_stats(rows, [*keys, "old_new"])
+
+    def pick(col: str, flag: str):
+        return F.max(F.when(F.col("old_new") == flag, F.col(col)))
+
+    paired = stats.groupBy(*keys).agg(
+        pick("median", "Y").alias("new_median_price"),
+        pick("ids", "Y").alias("new_txn_volume"),
+        pick("median", "N").alias("established_median_price"),
+        pick("ids", "N").alias("established_txn_volume"),
+        pick("rows", "Y").alias("_new_rows"),
+        pick("rows", "N").alias("_old_rows"),
+    )
+    both = paired.filter((F.col("_new_rows") > 0) & (F.col("_old_rows") > 0))
+    return both.select(
+        *keys,
+        "new_median_price",
+        "new_txn_volume",
+        "established_median_price",
+        "established_txn_volume",
+        pct_change("new_median_price", "established_median_price").alias("premium_pct"),
+    )
+
+
 def gold_tables_from(counts: DataFrame) -> dict[str, DataFrame]:
     """The four gold tables from the :func:`sale_counts` of one tagged silver."""
     return {

@@ -246,6 +246,16 @@ def uplift_by_tier(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.uplift_by_tier(tagged(spark, folder))
 
 
+def property_type_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales share and median price per property type in each district and period."""
+    return metrics.property_type_mix(tagged(spark, folder))
+
+
+def new_build_premium(spark: SparkSession, folder: str) -> DataFrame:
+    """New-build median against established homes per district and period."""
+    return metrics.new_build_premium(tagged(spark, folder))
+
+
 def row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Silver rows, areas loaded and monthly series rows, as one row.
 

@@ -466,3 +466,20 @@ SELECT 'bronze' AS stage, (SELECT count(*) FROM price_paid_history) AS row_count
 UNION ALL SELECT 'silver', (SELECT count(*) FROM ({SILVER_SQL}))
 UNION ALL SELECT table_name, row_count FROM ({SILVER_TO_GOLD})
 """
+
+PROPERTY_TYPE_MIX = TAGGED + f"""
+SELECT postcode_district, county, period, property_type, count(transaction_id) AS txn_volume,
+       {_round2('count(price) * 100.0 / sum(count(price)) OVER (PARTITION BY postcode_district, county, period)')}
+         AS share_pct,
+       median(price) AS median_price
+FROM tagged GROUP BY postcode_district, county, period, property_type
+"""
+
+NEW_BUILD_PREMIUM = TAGGED + f""",
+g AS (SELECT postcode_district, county, period, old_new, median(price) AS m, count(transaction_id) AS v
+      FROM tagged WHERE old_new IN ('Y', 'N') GROUP BY ALL)
+SELECT y.postcode_district, y.county, y.period, y.m AS new_median_price, y.v AS new_txn_volume,
+       n.m AS established_median_price, n.v AS established_txn_volume, {_pct('y.m', 'n.m')} AS premium_pct
+FROM g y JOIN g n ON y.postcode_district = n.postcode_district AND y.county IS NOT DISTINCT FROM n.county
+     AND y.period = n.period AND y.old_new = 'Y' AND n.old_new = 'N'
+"""
