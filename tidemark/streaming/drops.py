@@ -23,6 +23,21 @@ from tidemark.operators import updates
 from tidemark.schemas import FEED_COLUMNS, MONTHLY_SCHEMA, YEARLY_SCHEMA
 
 
+# Progress reports kept per query; a run's row count sums them, so they must cover
+# every micro-batch of the run (one per landed file).
+PROGRESS_KEPT = 100_000
+
+
+def _stream_session(spark: SparkSession) -> SparkSession:
+    """A sibling session (same SparkContext) that keeps every progress report.
+
+    The setting lives only in the sibling, so the caller's session is unchanged.
+    """
+    sibling = spark.newSession()
+    sibling.conf.set("spark.sql.streaming.numRecentProgressUpdates", str(PROGRESS_KEPT))
+    return sibling
+
+
 def _drop_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema)
     if files_per_batch:
@@ -52,7 +67,7 @@ def ingest_new_drops(
     after a failure is not written twice. Returns the rows appended by this run
     (0 when nothing new has landed).
     """
-    stream = _drop_stream(spark, landing, MONTHLY_SCHEMA, files_per_batch)
+    stream = _drop_stream(_stream_session(spark), landing, MONTHLY_SCHEMA, files_per_batch)
     query = (
         stream.writeStream.format("parquet")
         .option("path", change_table)
@@ -89,7 +104,7 @@ def stream_drop_volumes(
     its drop touched, and those rows are written under the batch number. A null
     status is its own group. Returns the input rows processed by this run.
     """
-    stream = _drop_stream(spark, landing, MONTHLY_SCHEMA, files_per_batch)
+    stream = _drop_stream(_stream_session(spark), landing, MONTHLY_SCHEMA, files_per_batch)
     counts = stream.groupBy("drop_month", "record_status").agg(
         F.count(F.lit(1)).alias("rows"), F.min("landed_at").alias("landed_at")
     )
@@ -130,8 +145,9 @@ def stream_current_transactions(
     touched under its batch number. Rows without an id need no state and are
     appended as they come by a second query. Returns the input rows processed.
     """
-    yearly = _drop_stream(spark, yearly_landing, YEARLY_SCHEMA, files_per_batch)
-    monthly = _drop_stream(spark, monthly_landing, MONTHLY_SCHEMA, files_per_batch)
+    session = _stream_session(spark)
+    yearly = _drop_stream(session, yearly_landing, YEARLY_SCHEMA, files_per_batch)
+    monthly = _drop_stream(session, monthly_landing, MONTHLY_SCHEMA, files_per_batch)
     rows = updates.merge_rows(yearly, monthly)
     state = rows.filter(F.col("transaction_id").isNotNull()).groupBy("transaction_id").agg(
         F.max(updates.ORDER).alias("_win")
