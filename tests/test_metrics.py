@@ -127,3 +127,49 @@ def test_district_county_conflicts(spark):
     assert [(r["postcode_district"], r["counties"], r["null_county_rows"], r["rows"]) for r in rows] == [
         ("Z1", ["A", "B"], 1, 4)
     ]
+
+
+def test_rank_selection_across_bucket_edges_nulls_and_negatives(spark):
+    from tidemark.functions.medians import BUCKET_BITS, ranks_from_counts, value_counts
+
+    width = 1 << BUCKET_BITS
+    rng = random.Random(5)
+    rows = []
+    # A hot group spread over many buckets, with values on both sides of bucket edges.
+    for _ in range(5000):
+        rows.append(("hot", None, rng.choice([width - 1, width, 2 * width - 1, 2 * width, rng.randint(-3 * width, 40 * width)])))
+    rows += [("neg", "c", v) for v in (-5, -width - 1, -width, 0, 7)]
+    rows += [("nulls", "c", None), ("nulls", "c", None)]  # a group without any value
+    rows += [("mixed", "c", None), ("mixed", "c", 3), ("mixed", "c", 3 + width)]
+    df = spark.createDataFrame(rows, "g string, k string, v int")
+    counts = value_counts(df, ["g", "k"], "v", None)
+    size = F.col("_size")
+    ranks = {"first": F.lit(1), "lo": F.floor((size + 1) / 2), "hi": F.floor(size / 2) + 1, "last": size,
+             "beyond": size + 1}
+    got = {(r["g"], r["k"]): r for r in ranks_from_counts(counts, ["g", "k"], "v", ranks).collect()}
+    assert set(got) == {("hot", None), ("neg", "c"), ("nulls", "c"), ("mixed", "c")}
+    for (g, k), r in got.items():
+        values = sorted(v for gg, kk, v in rows if gg == g and kk == k and v is not None)
+        n = len(values)
+        assert r["rows"] == n and r["ids"] == sum(1 for gg, kk, _ in rows if gg == g and kk == k)
+        if n == 0:
+            assert r["first"] is None and r["lo"] is None and r["total"] is None
+            continue
+        assert (r["first"], r["last"]) == (values[0], values[-1])
+        assert (r["lo"], r["hi"]) == (values[(n + 1) // 2 - 1], values[n // 2])
+        assert r["beyond"] is None
+        assert r["total"] == sum(values)
+
+
+def test_exact_quantile_matches_sorted_rank(spark):
+    from decimal import Decimal
+    import math
+
+    from tidemark.operators.cleaning import exact_quantile
+
+    rng = random.Random(9)
+    values = [rng.choice([rng.randint(1, 50), rng.randint(1, 5 * 10**6)]) for _ in range(3001)]
+    df = spark.createDataFrame([(v,) for v in values], "price int")
+    for p in ("0.5", "0.995", "1", "0.0001"):
+        rank = max(1, math.ceil(Decimal(p) * len(values)))
+        assert exact_quantile(df, "price", float(p)).first()["cap"] == sorted(values)[rank - 1], p
