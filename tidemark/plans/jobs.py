@@ -9,6 +9,7 @@ lost executor only recomputes from committed files.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -139,9 +140,15 @@ def silver_to_gold(
     # rolls up from them.
     shared_dir(spark)
     sale_counts = metrics.sale_counts(tagged).checkpoint(eager=True)
-    counts = []
-    for name, table in metrics.gold_tables_from(sale_counts).items():
-        counts.append((name, sinks.write_gold(table, f"{gold_root.rstrip('/')}/{name}")))
+    tables = metrics.gold_tables_from(sale_counts)
+    # The four writes are independent jobs over the checkpointed counts; submitting
+    # them together lets the scheduler fill idle cores with another table's tasks.
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        written = {
+            name: pool.submit(sinks.write_gold, table, f"{gold_root.rstrip('/')}/{name}")
+            for name, table in tables.items()
+        }
+        counts = [(name, future.result()) for name, future in written.items()]
     return spark.createDataFrame(counts, TABLE_COUNT_SCHEMA)
 
 
