@@ -128,3 +128,30 @@ def test_monthly_tier_vs_national(feed, document):
     r = got[0]
     assert (r["hk_median_price"], r["national_median_price"], r["premium_pct"], r["txn_count"]) == (150.0, 200.0, -25.0, 1)
     assert tagged.filter(F.col("hk_concentration") == "high").count() == 2
+
+
+def test_premium_report_uses_display_names(spark):
+    comparison = spark.createDataFrame(
+        [("P0_baseline", "high", 1.0, 2.0, -50.0), ("P3_post_wave", "high", 1.0, 2.0, -50.0)],
+        "period string, hk_concentration string, hk_median_price double, national_median_price double,"
+        " premium_pct double",
+    )
+    table = reports.premium_report(comparison, ["P0_baseline"])
+    assert table.columns == ["Period", "HK Concentration", "HK Median Price", "National Median Price", "Premium %"]
+    assert table.count() == 1
+
+
+def test_period_labels_are_the_calendar_labels(feed, document):
+    from tidemark.calendar import PERIOD_LABELS
+
+    rows = [feed_row(f"{{L{i}}}", 10, f"{day} 00:00") for i, day in
+            enumerate(["2018-01-01", "2020-08-01", "2021-03-01", "2022-03-01", "2024-03-01"])]
+    tagged = cohorts.tag(jobs.clean_bronze(feed(rows)), document(DIRTY_AREAS))
+    assert sorted(r["period"] for r in metrics.period_label_counts(tagged).collect()) == sorted(PERIOD_LABELS)
+
+
+def test_blank_district_is_never_listed(feed, document):
+    rows = [feed_row("{E}", 1000, "2018-01-01 00:00", " "), feed_row("{F}", 1000, "2018-01-01 00:00", "Z1 1AA")]
+    tagged = cohorts.tag(jobs.clean_bronze(feed(rows)), document([area(["", "Z1"], "high")]))
+    got = {r["transaction_id"]: r["hk_concentration"] for r in tagged.collect()}
+    assert got == {"{E}": "none", "{F}": "high"}

@@ -131,3 +131,19 @@ def test_missing_silver_folder_is_an_error(spark, scratch):
 
 def test_yearly_schema_has_drop_file():
     assert YEARLY_SCHEMA.fieldNames()[-1] == "drop_file"
+
+
+def test_reading_silver_for_periods_prunes_year_partitions(spark, scratch, feed):
+    import contextlib
+    import io
+
+    rows = [feed_row(f"{{Y{y}}}", 1, f"{y}-03-01 00:00") for y in range(2017, 2025)]
+    jobs.bronze_to_silver(feed(rows), f"{scratch}/silver")
+    chosen = sinks.read_silver(spark, f"{scratch}/silver", ["P0_baseline", "P2_bno_only"])
+    assert sorted(r["year"] for r in chosen.collect()) == [2017, 2018, 2019, 2020, 2021, 2022]
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        chosen.explain("formatted")
+    assert "PartitionFilters: [isnotnull(year" in out.getvalue()
+    open_ended = sinks.read_silver(spark, f"{scratch}/silver", ["P3_post_wave"])
+    assert sorted(r["year"] for r in open_ended.collect()) == [2023, 2024]

@@ -33,7 +33,6 @@ from tidemark.schemas import FEED_COLUMNS, SILVER_COLUMNS
 
 SALE_DATE = "_sale_date"
 REASONS = ["status", "price", "postcode", "date", "before_2017", "price_cap", "kept"]
-PRE_CAP_REASONS = REASONS[:5]
 CAP_P = 0.995
 CAP_REL_ERROR = 0.01
 

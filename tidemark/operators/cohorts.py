@@ -51,7 +51,9 @@ def add_tier(silver: DataFrame, lookup: DataFrame) -> DataFrame:
             F.col("postcode_district").alias("_tier_district"), F.col("hk_concentration").alias("_tier")
         )
     )
-    joined = silver.join(tiers, F.col("postcode_district") == F.col("_tier_district"), "left")
+    # A blank district is never a listed one, even if the document lists "".
+    listed = (F.col("postcode_district") == F.col("_tier_district")) & (F.col("postcode_district") != "")
+    joined = silver.join(tiers, listed, "left")
     tier = F.coalesce(F.col("_tier"), F.lit(NONE))
     return joined.withColumns(
         {"hk_concentration": tier, "is_hk_community": tier.isin(COMMUNITY_TIERS)}

@@ -65,12 +65,6 @@ def _precap(source: str, statuses: str = "'A'") -> str:
 """
 
 
-SILVER_COLS = (
-    "transaction_id, price, transfer_date, postcode, postcode_district, property_type, old_new, duration,"
-    " street, town_city, district, county, ppd_type, is_baseline, is_lotr_active, is_bno_active,"
-    " is_post_wave, year"
-)
-
 AREAS_CTE = """
 areas AS (SELECT UNNEST(areas, recursive := true) FROM area_document),
 lookup AS (
@@ -95,7 +89,7 @@ tagged AS (
   SELECT s.*, coalesce(l.hk_concentration, 'none') AS hk_concentration,
          coalesce(l.hk_concentration, 'none') IN ('high', 'medium') AS is_hk_community,
          {PERIOD_CASE} AS period
-  FROM silver s LEFT JOIN lookup l ON s.postcode_district = l.postcode_district)
+  FROM silver s LEFT JOIN lookup l ON s.postcode_district = l.postcode_district AND s.postcode_district <> '')
 """
 
 

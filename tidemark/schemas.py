@@ -79,7 +79,6 @@ SILVER_SCHEMA = T.StructType(
 )
 
 TAG_COLUMNS = ["hk_concentration", "is_hk_community", "period"]
-TAGGED_COLUMNS = SILVER_COLUMNS + TAG_COLUMNS
 
 AREA_SCHEMA = T.StructType(
     [
