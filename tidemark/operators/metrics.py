@@ -315,6 +315,39 @@ def new_build_premium(tagged: DataFrame) -> DataFrame:
     )
 
 
+def rolling_district_median(tagged: DataFrame, months: int = 12) -> DataFrame:
+    """Exact median price and sale count per district over the trailing ``months``
+    months, for every month in which the district has sales.
+
+    Sales are counted per (district, month, price); each count is then credited to
+    the ``months`` months whose window it falls in, a fixed fan-out of the counted
+    table (not of the rows), and the rank selection runs per (district, month). A
+    window is labelled by its last month and covers it and the months before.
+    """
+    keys = ["postcode_district", "year_month"]
+    counts = value_counts(with_year_month(tagged), keys)
+    month_start = F.to_date(F.concat(F.col("year_month"), F.lit("-01")))
+    credited = counts.select(
+        "postcode_district",
+        F.explode(F.sequence(F.lit(0), F.lit(months - 1))).alias("_ahead"),
+        month_start.alias("_month"),
+        "price",
+        N,
+        IDS,
+    ).select(
+        "postcode_district",
+        F.date_format(F.add_months(F.col("_month"), F.col("_ahead")), "yyyy-MM").alias("year_month"),
+        "price",
+        N,
+        IDS,
+    )
+    present = counts.select(*keys).distinct()
+    stats = stats_from_counts(merge_counts(credited, keys), keys)
+    return stats.join(present, keys, "left_semi").select(
+        *keys, F.col("median").alias("rolling_median_price"), F.col("ids").alias("rolling_txn_count")
+    )
+
+
 def gold_tables_from(counts: DataFrame) -> dict[str, DataFrame]:
     """The four gold tables from the :func:`sale_counts` of one tagged silver."""
     return {

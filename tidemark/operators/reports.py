@@ -82,6 +82,13 @@ def top_uplift(uplift: DataFrame, k: int = 15) -> DataFrame:
     return ranked.select("rank", *uplift.columns).orderBy("rank")
 
 
+def top_uplift_with_volume_floor(uplift: DataFrame, min_volume: int = 10, k: int = 15) -> DataFrame:
+    """The price-uplift ranking over groups with at least ``min_volume`` sales in
+    both periods, so single-sale groups do not crowd out real movements."""
+    floor = (F.col("baseline_txn_volume") >= min_volume) & (F.col("bno_txn_volume") >= min_volume)
+    return top_uplift(uplift.filter(floor), k)
+
+
 def top_uplift_volume(uplift: DataFrame, k: int = 15) -> DataFrame:
     """Volume change of the top-``k`` price-uplift groups, in that rank order."""
     return top_uplift(uplift, k).select("rank", *UPLIFT_KEYS, "volume_change_pct")

@@ -256,6 +256,16 @@ def new_build_premium(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.new_build_premium(tagged(spark, folder))
 
 
+def rolling_district_median(spark: SparkSession, folder: str, months: int = 12) -> DataFrame:
+    """Trailing twelve-month median price and sale count per district and month."""
+    return metrics.rolling_district_median(tagged(spark, folder), months)
+
+
+def uplift_with_volume_floor(spark: SparkSession, folder: str, min_volume: int = 10, k: int = 15) -> DataFrame:
+    """The top uplift groups among those with enough sales in both periods."""
+    return reports.top_uplift_with_volume_floor(metrics.uplift_summary(tagged(spark, folder)), min_volume, k)
+
+
 def row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Silver rows, areas loaded and monthly series rows, as one row.
 

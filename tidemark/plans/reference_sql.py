@@ -477,3 +477,21 @@ SELECT y.postcode_district, y.county, y.period, y.m AS new_median_price, y.v AS
 FROM g y JOIN g n ON y.postcode_district = n.postcode_district AND y.county IS NOT DISTINCT FROM n.county
      AND y.period = n.period AND y.old_new = 'Y' AND n.old_new = 'N'
 """
+
+ROLLING_DISTRICT_MEDIAN = TAGGED + """,
+m AS (SELECT postcode_district, strftime(transfer_date, '%Y-%m') AS year_month,
+             date_trunc('month', transfer_date) AS month_start, price, transaction_id FROM tagged),
+months AS (SELECT DISTINCT postcode_district, year_month, month_start FROM m)
+SELECT w.postcode_district, w.year_month, median(m.price) AS rolling_median_price,
+       count(m.transaction_id) AS rolling_txn_count
+FROM months w JOIN m ON m.postcode_district = w.postcode_district
+ AND m.month_start > w.month_start - INTERVAL 12 MONTH AND m.month_start <= w.month_start
+GROUP BY w.postcode_district, w.year_month
+"""
+
+UPLIFT_WITH_VOLUME_FLOOR = f"""
+SELECT CAST(row_number() OVER (ORDER BY price_uplift_pct DESC NULLS LAST, postcode_district, county,
+                                        hk_concentration) AS INTEGER) AS rank, *
+FROM ({UPLIFT_SUMMARY}) WHERE baseline_txn_volume >= 10 AND bno_txn_volume >= 10
+ORDER BY rank LIMIT 15
+"""
