@@ -176,3 +176,11 @@ def test_default_cap_keeps_every_row_and_smaller_p_removes(spark):
     assert cleaning.apply_price_cap(prices).count() == 10000
     kept = cleaning.apply_price_cap(prices, p=0.9, rel_error=0.01).count()
     assert 8900 <= kept <= 9100
+
+
+def test_single_rules_compose_to_the_pre_cap_rows(feed):
+    raw = feed(EIGHT)
+    assert cleaning.keep_active(raw).count() == 7
+    assert cleaning.keep_positive_price(cleaning.keep_active(raw)).count() == 6
+    dated = cleaning.with_sale_date(cleaning.require_postcode(cleaning.keep_positive_price(cleaning.keep_active(raw))))
+    assert cleaning.keep_since(cleaning.require_date(dated), DEFAULT_CALENDAR.analysis_start).count() == 5

@@ -147,3 +147,11 @@ def test_reading_silver_for_periods_prunes_year_partitions(spark, scratch, feed)
     assert "PartitionFilters: [isnotnull(year" in out.getvalue()
     open_ended = sinks.read_silver(spark, f"{scratch}/silver", ["P3_post_wave"])
     assert sorted(r["year"] for r in open_ended.collect()) == [2023, 2024]
+
+
+def test_union_parts_by_name(spark):
+    a = spark.createDataFrame([(1, "x")], "n int, s string")
+    b = spark.createDataFrame([("y", 2), ("y", 2)], "s string, n int")
+    c = spark.createDataFrame([(3,)], "n int")
+    rows = sorted(drops.union_parts([a, b, c]).collect(), key=lambda r: r["n"])
+    assert [(r["n"], r["s"]) for r in rows] == [(1, "x"), (2, "y"), (2, "y"), (3, None)]

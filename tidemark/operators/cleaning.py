@@ -58,6 +58,32 @@ def with_sale_date(df: DataFrame) -> DataFrame:
     return df.withColumn(SALE_DATE, parse_feed_date("transfer_date"))
 
 
+def keep_active(df: DataFrame, statuses: Sequence[str] = ("A",)) -> DataFrame:
+    """Rows whose record status is exactly one of ``statuses``; case matters and a
+    null status is dropped."""
+    return df.filter(F.col("record_status").isin(list(statuses)))
+
+
+def keep_positive_price(df: DataFrame) -> DataFrame:
+    """Rows with a price above 0 (zero, negative and null prices go)."""
+    return df.filter(F.col("price") > 0)
+
+
+def require_postcode(df: DataFrame) -> DataFrame:
+    """Rows with a postcode; it is not otherwise validated, so a blank one stays."""
+    return df.filter(F.col("postcode").isNotNull())
+
+
+def require_date(df: DataFrame) -> DataFrame:
+    """Rows whose transfer date parsed (see :func:`with_sale_date`)."""
+    return df.filter(F.col(SALE_DATE).isNotNull())
+
+
+def keep_since(df: DataFrame, start) -> DataFrame:
+    """Rows sold on or after ``start`` (a date), by the parsed transfer date."""
+    return df.filter(F.col(SALE_DATE) >= F.lit(start))
+
+
 def pre_cap_rows(
     raw: DataFrame,
     calendar: PolicyCalendar = DEFAULT_CALENDAR,
@@ -66,13 +92,17 @@ def pre_cap_rows(
     """Raw rows that pass every rule before the price cap, with ``_sale_date`` added.
 
     Raw columns are kept unchanged so later steps (de-duplication) can still
-    compare them as delivered.
+    compare them as delivered. The first three rules are plain predicates that
+    reach the scan as pushed filters.
     """
-    # Plain predicates first: these are pushed down to the scan.
-    df = raw.filter(F.col("record_status").isin(list(live_statuses)))
-    df = df.filter(F.col("price") > 0).filter(F.col("postcode").isNotNull())
-    df = with_sale_date(df)
-    return df.filter(F.col(SALE_DATE) >= F.lit(calendar.analysis_start))
+    return (
+        raw.transform(keep_active, live_statuses)
+        .transform(keep_positive_price)
+        .transform(require_postcode)
+        .transform(with_sale_date)
+        .transform(require_date)
+        .transform(keep_since, calendar.analysis_start)
+    )
 
 
 def reject_reason(

@@ -87,10 +87,22 @@ def monthly_drops(monthly: DataFrame, months: Iterable[str] | None = None) -> Da
     return df.select(*FEED_COLUMNS, "drop_month")
 
 
+def union_parts(parts: Sequence[DataFrame]) -> DataFrame:
+    """Append frames by column name, keeping duplicates; a column missing from a
+    frame is null on its rows."""
+    parts = list(parts)
+    if not parts:
+        raise ValueError("union_parts needs at least one frame")
+    combined = parts[0]
+    for part in parts[1:]:
+        combined = combined.unionByName(part, allowMissingColumns=True)
+    return combined
+
+
 def union_drops(history: DataFrame, monthly: DataFrame) -> DataFrame:
     """Yearly and monthly rows appended by column name; every row kept.
 
     Columns only one side has (``drop_file``; ``drop_month``, ``landed_at``) are
     null on the other side's rows.
     """
-    return history.unionByName(monthly, allowMissingColumns=True)
+    return union_parts([history, monthly])
