@@ -51,3 +51,21 @@ def test_top_uplift_takes_ordered_rows(spark, data_root):
     df.collect()
     text = plan(df)
     assert "TakeOrderedAndProject" in text
+
+
+def test_medians_hash_on_group_and_price_bucket(spark, data_root):
+    text = plan(queries.price_monthly_timeseries(spark, f"{data_root}/sf0.001"))
+    # Rows are counted per (group, price), buckets are summed per (group, bucket),
+    # and only bucket rows are ordered per group.
+    assert "shiftright(price" in text
+    assert "ObjectHashAggregate" not in text and "percentile" not in text
+
+
+def test_gold_job_reads_silver_once(spark, data_root):
+    from tidemark.operators import cohorts, metrics
+    from tidemark.sources import tables
+
+    tagged = cohorts.tag(queries.silver(spark, f"{data_root}/sf0.001"), tables.area_document(spark, f"{data_root}/sf0.001"))
+    counts = metrics.sale_counts(tagged).checkpoint(eager=True)
+    for table in metrics.gold_tables_from(counts).values():
+        assert "price_paid_history" not in plan(table)
