@@ -52,3 +52,9 @@ def test_current_transactions_stream_equals_batch_merge(spark, scratch, feed):
     want = updates.apply_monthly_updates(history, first.unionByName(second)).collect()
     assert Counter(map(tuple, got)) == Counter(map(tuple, want))
     assert sorted((r["transaction_id"] or "", r["price"]) for r in got) == [("", 1), ("", 9), ("{A}", 150), ("{C}", 300)]
+
+
+def test_reading_before_any_batch_gives_empty_tables(spark, scratch):
+    assert streams.read_drop_volumes(spark, f"{scratch}/none").count() == 0
+    current = streams.read_current_transactions(spark, f"{scratch}/none")
+    assert current.count() == 0 and current.columns == updates.MERGED_COLUMNS

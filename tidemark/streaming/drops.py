@@ -15,8 +15,10 @@ For large state (one entry per transaction id), configure the RocksDB state stor
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.types import StructType
 
 from tidemark.operators import updates
@@ -118,11 +120,22 @@ def stream_drop_volumes(
     return _run(query)
 
 
+VOLUME_BATCH_SCHEMA = "drop_month string, record_status string, rows bigint, landed_at timestamp, batch long"
+
+
+def _read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The Parquet table at ``path``, or an empty one with ``schema`` before any write."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_drop_volumes(spark: SparkSession, out: str) -> DataFrame:
     """Current counts: for each group, the row from the latest batch that updated it."""
-    written = spark.read.schema(
-        "drop_month string, record_status string, rows bigint, landed_at timestamp, batch long"
-    ).parquet(out)
+    written = _read_or_empty(spark, out, VOLUME_BATCH_SCHEMA)
     latest = written.groupBy("drop_month", "record_status").agg(
         F.max_by(F.struct("rows", "landed_at"), "batch").alias("_now")
     )
@@ -174,6 +187,16 @@ def stream_current_transactions(
     return processed
 
 
+def _keyed_schema() -> StructType:
+    """Schema of the per-batch state updates: the id and its record in merge order."""
+    fields = [T.StructField(c, T.IntegerType() if c == "price" else T.StringType()) for c in updates.MERGED_COLUMNS]
+    drop = T.StructType([T.StructField("source", T.IntegerType(), False), T.StructField("drop", T.StringType())])
+    record = T.StructType([T.StructField("_drop", drop, False), *fields])
+    return T.StructType(
+        [T.StructField("transaction_id", T.StringType()), T.StructField("_win", record), T.StructField("batch", T.LongType())]
+    )
+
+
 def read_current_transactions(spark: SparkSession, out: str) -> DataFrame:
     """The live sales kept by :func:`stream_current_transactions`.
 
@@ -182,13 +205,13 @@ def read_current_transactions(spark: SparkSession, out: str) -> DataFrame:
     ``C``. Rows without an id are added as they landed, when live.
     """
     out = out.rstrip("/")
-    keyed = spark.read.parquet(f"{out}/keyed")
+    keyed = _read_or_empty(spark, f"{out}/keyed", _keyed_schema())
     latest = keyed.groupBy("transaction_id").agg(F.max("_win").alias("_win"))
     current = latest.select(*[F.col(f"_win.{c}").alias(c) for c in updates.MERGED_COLUMNS])
     merged_schema = ", ".join(
         f"{c} {'int' if c == 'price' else 'string'}" for c in FEED_COLUMNS + ["drop_month"]
     )
-    loose = spark.read.schema(merged_schema).parquet(f"{out}/loose")
+    loose = _read_or_empty(spark, f"{out}/loose", merged_schema)
     return current.unionByName(loose).filter(
         F.coalesce(F.col("record_status").isin(list(updates.LIVE_STATUSES)), F.lit(False))
     )
