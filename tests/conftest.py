@@ -47,7 +47,7 @@ def feed_row(
     status: str | None = "A",
     **other: str | None,
 ) -> tuple:
-    """One feed line with the columns that affect results; the rest are fillers."""
+    """One made-up feed line with the columns that affect results; the rest are fillers."""
     values = {c: other.get(c, f"x-{c}") for c in FEED_COLUMNS}
     values.update(
         transaction_id=tid, price=price, transfer_date=date, postcode=postcode, county=county, record_status=status

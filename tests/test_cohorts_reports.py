@@ -7,7 +7,7 @@ from tidemark.operators import cohorts, metrics, reports
 from tidemark.plans import jobs
 from tidemark.sources.areas import read_areas
 
-# Dirty on purpose: Z1 under both tiers, Z2 listed twice under medium, one area with
+# A made-up area list, dirty on purpose: Z1 under both tiers, Z2 listed twice under medium, one area with
 # two districts, one with an ignored tier, and a null postcode entry.
 DIRTY_AREAS = [
     area(["Z1"], "high", town="Alpha"),

@@ -13,7 +13,8 @@ from tidemark.plans import jobs
 
 AREAS = [area(["Z0"], "high"), area(["Z11"], "medium")]
 
-# Ten sales with distinct ids: baseline sales on 2018-06-01, second-period sales on 2022-06-01.
+# Ten made-up sales with distinct ids: baseline sales on 2018-06-01, second-period
+# sales on 2022-06-01.
 SALES = [
     ("Z0", "C1", "2018-06-01", 100000), ("Z0", "C1", "2018-06-01", 200000), ("Z0", "C1", "2018-06-01", 400000),
     ("Z0", "C1", "2022-06-01", 240000), ("Z0", "C1", "2022-06-01", 260000),
