@@ -14,7 +14,7 @@ task. Bronze stays append-only; the current state is always recomputed from it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.calendar import DEFAULT_CALENDAR, PolicyCalendar
@@ -98,23 +98,22 @@ def changed_prices(history: DataFrame, monthly: DataFrame) -> DataFrame:
     """Ids whose last row is a monthly change (``C``), with the new price and the
     distinct non-null prices of the id's earlier rows, ascending.
 
-    Rows are first reduced to the earliest row per (id, price); a price is "prior"
-    when that earliest row comes before the winner. Only distinct prices of an id
-    ever meet in one task.
+    Rows are reduced once to one row per (id, price) holding the earliest and the
+    latest row of that price; that is the only shuffle of the full rows. A window
+    over an id's distinct prices then gives the id's last row, and a price is
+    "prior" when its earliest row comes before it.
     """
-    rows = merge_rows(history, monthly)
-    winners = _winners(rows).filter(
-        (F.col("_win._drop.source") == 1) & F.coalesce(F.col("_win.record_status") == "C", F.lit(False))
+    rows = merge_rows(history, monthly).filter(F.col("transaction_id").isNotNull())
+    by_price = rows.groupBy("transaction_id", "price").agg(
+        F.min(ORDER).alias("_first"), F.max(ORDER).alias("_last")
     )
-    first_by_price = (
-        rows.filter(F.col("transaction_id").isNotNull() & F.col("price").isNotNull())
-        .groupBy("transaction_id", "price")
-        .agg(F.min(ORDER).alias("_first"))
-        .withColumnRenamed("transaction_id", "_pid")
+    winner = F.max("_last").over(Window.partitionBy("transaction_id"))
+    ranked = by_price.withColumn("_win", winner)
+    changed = ranked.filter(
+        (F.col("_win._drop.source") == 1) & F.coalesce(F.col("_win.record_status") == "C", F.lit(False))
     )
-    joined = winners.join(first_by_price, F.col("transaction_id") == F.col("_pid"), "left")
-    prior = F.when(F.col("_first") < F.col("_win"), F.col("price"))
-    return joined.groupBy("transaction_id").agg(
+    prior = F.when(F.col("price").isNotNull() & (F.col("_first") < F.col("_win")), F.col("price"))
+    return changed.groupBy("transaction_id").agg(
         F.first(F.col("_win.drop_month")).alias("drop_month"),
         F.first(F.col("_win.price")).alias("new_price"),
         F.array_sort(F.collect_set(prior)).alias("prior_prices"),
