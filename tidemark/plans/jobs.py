@@ -163,11 +163,13 @@ def monthly_refresh(
     """Feed to silver, then (after silver commits) silver to gold; counts per stage.
 
     Stages: ``bronze`` (raw rows read), ``silver`` and the four gold tables. The raw
-    count is its own light scan: observing it on the cleaning plan would stop the
-    cleaning filters from reaching the scan.
+    count is its own light scan, run alongside the silver write: observing it on the
+    cleaning plan would stop the cleaning filters from reaching the scan.
     """
-    bronze_rows = bronze.count()
-    silver_rows = bronze_to_silver(bronze, silver_path, calendar)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        counting = pool.submit(bronze.count)
+        silver_rows = bronze_to_silver(bronze, silver_path, calendar)
+        bronze_rows = counting.result()
     gold = silver_to_gold(spark, silver_path, document, gold_root, calendar).collect()
     rows = [("bronze", int(bronze_rows)), ("silver", silver_rows)]
     rows += [(r["table_name"], r["row_count"]) for r in gold]
