@@ -185,3 +185,32 @@ def test_single_rules_compose_to_the_pre_cap_rows(feed):
     assert cleaning.keep_positive_price(cleaning.keep_active(raw)).count() == 6
     dated = cleaning.with_sale_date(cleaning.require_postcode(cleaning.keep_positive_price(cleaning.keep_active(raw))))
     assert cleaning.keep_since(cleaning.require_date(dated), DEFAULT_CALENDAR.analysis_start).count() == 5
+
+
+def test_rounding_is_half_away_from_zero_on_the_printed_decimal(spark):
+    from tidemark.functions.columns import pct_change, round_half_away
+
+    row = spark.range(1).select(
+        round_half_away(F.lit(1.005)).alias("up"),
+        round_half_away(F.lit(-1.005)).alias("down"),
+        round_half_away(F.lit(2.675)).alias("printed"),
+        pct_change(F.lit(3), F.lit(0)).alias("by_zero"),
+        pct_change(F.lit(250000.0), F.lit(200000.0)).alias("rise"),
+    ).first()
+    assert (row["up"], row["down"], row["printed"], row["by_zero"], row["rise"]) == (1.01, -1.01, 2.68, None, 25.0)
+
+
+def test_results_do_not_depend_on_the_ansi_setting(spark, feed):
+    rows = [feed_row(f"{{Q{i}}}", p, x) for i, (p, x) in
+            enumerate([(100, "2021-02-30 00:00"), (200, "junk"), (300, "2021-03-04 00:00"), (None, "2021-03-04 00:00")])]
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        results = []
+        for ansi in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", ansi)
+            results.append(sorted(map(tuple, jobs.clean_bronze(feed(rows)).collect())))
+            results.append(sorted(map(tuple, cleaning.rejects_report(feed(rows)).collect())))
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    assert results[0] == results[2] and results[1] == results[3]
+    assert len(results[0]) == 1
