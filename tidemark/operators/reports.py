@@ -94,13 +94,16 @@ def top_uplift_volume(uplift: DataFrame, k: int = 15) -> DataFrame:
     return top_uplift(uplift, k).select("rank", *UPLIFT_KEYS, "volume_change_pct")
 
 
-def uplift_with_coordinates(uplift: DataFrame, coordinates: DataFrame) -> DataFrame:
+def uplift_with_coordinates(uplift: DataFrame, coordinates: DataFrame, broadcast: bool = True) -> DataFrame:
     """High and medium uplift rows with each matching area's position and town.
 
     A district listed in two areas gives two rows; one without coordinates none.
-    The coordinates come from the one-row area document and are broadcast.
+    ``broadcast`` ships the coordinates to every task; pass it only when their size
+    has been checked (see :func:`tidemark.operators.cohorts.fits_broadcast`).
     """
-    coords = F.broadcast(coordinates.withColumnRenamed("postcode_district", "_coord_district"))
+    coords = coordinates.withColumnRenamed("postcode_district", "_coord_district")
+    if broadcast:
+        coords = F.broadcast(coords)
     rows = filter_tiers(uplift, COMMUNITY_TIERS)
     joined = rows.join(coords, F.col("postcode_district") == F.col("_coord_district"), "inner")
     return joined.select(*uplift.columns, "latitude", "longitude", "town")

@@ -317,8 +317,10 @@ def top_uplift_volume(spark: SparkSession, folder: str, k: int = 15) -> DataFram
 
 
 def uplift_with_coordinates(spark: SparkSession, folder: str) -> DataFrame:
-    coords = cohorts.area_coordinates(areas(spark, folder))
-    return reports.uplift_with_coordinates(metrics.uplift_summary(tagged(spark, folder)), coords)
+    document = tables.area_document(spark, folder)
+    coords = cohorts.area_coordinates(areas_of(document))
+    uplift = metrics.uplift_summary(tagged(spark, folder))
+    return reports.uplift_with_coordinates(uplift, coords, broadcast=cohorts.fits_broadcast(document))
 
 
 def period_comparison(
