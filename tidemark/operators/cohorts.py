@@ -67,7 +67,7 @@ def fits_broadcast(document: DataFrame, limit: int | None = None) -> bool:
     return listed_postcodes(document) <= (BROADCAST_LIMIT if limit is None else limit)
 
 
-def add_tier(silver: DataFrame, lookup: DataFrame, broadcast: bool = True) -> DataFrame:
+def add_tier(silver: DataFrame, lookup: DataFrame, broadcast: bool = False) -> DataFrame:
     """Add ``hk_concentration`` (``none`` when the district is unlisted or null) and
     ``is_hk_community`` (true for high or medium, never null). County plays no part.
 

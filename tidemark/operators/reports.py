@@ -94,7 +94,7 @@ def top_uplift_volume(uplift: DataFrame, k: int = 15) -> DataFrame:
     return top_uplift(uplift, k).select("rank", *UPLIFT_KEYS, "volume_change_pct")
 
 
-def uplift_with_coordinates(uplift: DataFrame, coordinates: DataFrame, broadcast: bool = True) -> DataFrame:
+def uplift_with_coordinates(uplift: DataFrame, coordinates: DataFrame, broadcast: bool = False) -> DataFrame:
     """High and medium uplift rows with each matching area's position and town.
 
     A district listed in two areas gives two rows; one without coordinates none.
