@@ -348,6 +348,29 @@ def rolling_district_median(tagged: DataFrame, months: int = 12) -> DataFrame:
     )
 
 
+def tier_volume_share(tagged: DataFrame) -> DataFrame:
+    """Each community tier's sales and share of all sales per month.
+
+    Sales are counted per (month, tier) in one aggregate; the monthly totals are a
+    window over those few rows per month, so the sales are read and shuffled once.
+    ``share_pct`` counts rows with a transaction id and is rounded to 2 places.
+    """
+    per_tier = with_year_month(tagged).groupBy("year_month", "hk_concentration").agg(
+        F.count("transaction_id").alias("txn_count")
+    )
+    month = Window.partitionBy("year_month")
+    shares = per_tier.withColumn("national_txn_count", F.sum("txn_count").over(month))
+    return shares.filter(F.col("hk_concentration").isin(COMMUNITY_TIERS)).select(
+        "year_month",
+        "hk_concentration",
+        "txn_count",
+        "national_txn_count",
+        round_half_away(F.try_divide(F.col("txn_count") * F.lit(100.0), F.col("national_txn_count"))).alias(
+            "share_pct"
+        ),
+    )
+
+
 def gold_tables_from(counts: DataFrame) -> dict[str, DataFrame]:
     """The four gold tables from the :func:`sale_counts` of one tagged silver."""
     return {

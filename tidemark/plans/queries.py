@@ -266,6 +266,11 @@ def uplift_with_volume_floor(spark: SparkSession, folder: str, min_volume: int =
     return reports.top_uplift_with_volume_floor(metrics.uplift_summary(tagged(spark, folder)), min_volume, k)
 
 
+def tier_volume_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each community tier's share of national sales per month."""
+    return metrics.tier_volume_share(tagged(spark, folder))
+
+
 def row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Silver rows, areas loaded and monthly series rows, as one row.
 

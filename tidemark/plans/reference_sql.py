@@ -495,3 +495,13 @@ SELECT CAST(row_number() OVER (ORDER BY price_uplift_pct DESC NULLS LAST, postco
 FROM ({UPLIFT_SUMMARY}) WHERE baseline_txn_volume >= 10 AND bno_txn_volume >= 10
 ORDER BY rank LIMIT 15
 """
+
+TIER_VOLUME_SHARE = TAGGED + f""",
+m AS (SELECT strftime(transfer_date, '%Y-%m') AS year_month, hk_concentration, count(transaction_id) AS txn_count
+      FROM tagged GROUP BY ALL),
+n AS (SELECT year_month, sum(txn_count) AS national_txn_count FROM m GROUP BY year_month)
+SELECT m.year_month, hk_concentration, txn_count, CAST(national_txn_count AS BIGINT) AS national_txn_count,
+       CASE WHEN national_txn_count = 0 THEN NULL
+            ELSE {_round2('txn_count * 100.0 / national_txn_count')} END AS share_pct
+FROM m JOIN n USING (year_month) WHERE hk_concentration IN ('high', 'medium')
+"""
