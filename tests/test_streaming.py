@@ -58,3 +58,27 @@ def test_reading_before_any_batch_gives_empty_tables(spark, scratch):
     assert streams.read_drop_volumes(spark, f"{scratch}/none").count() == 0
     current = streams.read_current_transactions(spark, f"{scratch}/none")
     assert current.count() == 0 and current.columns == updates.MERGED_COLUMNS
+
+
+def test_refresh_with_changes_end_to_end(spark, scratch, feed, document):
+    from tests.conftest import area
+    from tidemark.plans import jobs
+    from tidemark.sources import sinks
+
+    history = feed([feed_row("{A}", 100, "2018-03-01 00:00", "Z1 1AA"), feed_row("{B}", 200, "2022-03-01 00:00", "Z1 1AA")],
+                   "pp-2022.csv")
+    _land(spark, f"{scratch}/landing", "2024-01", [feed_row("{A}", 150, "2018-03-01 00:00", "Z1 1AA", status="C"),
+                                                   feed_row("{C}", 300, "2022-04-01 00:00", "Z1 1AA")])
+    args = (f"{scratch}/landing", f"{scratch}/changes", f"{scratch}/ckpt")
+    doc = document([area(["Z1"], "high")])
+    runs = []
+    for _ in range(2):
+        ingested = streams.ingest_new_drops(spark, *args)
+        changes = streams.read_change_table(spark, f"{scratch}/changes")
+        counts = jobs.refresh_with_changes(spark, history, changes, doc, f"{scratch}/silver", f"{scratch}/gold", ingested)
+        runs.append(dict(counts.collect()))
+    assert runs[0]["ingested"] == 2 and runs[1]["ingested"] == 0
+    assert runs[0]["silver"] == runs[1]["silver"] == 3
+    assert {k: v for k, v in runs[0].items() if k != "ingested"} == {k: v for k, v in runs[1].items() if k != "ingested"}
+    silver = {r["transaction_id"]: r["price"] for r in sinks.read_silver(spark, f"{scratch}/silver").collect()}
+    assert silver == {"{A}": 150, "{B}": 200, "{C}": 300}
