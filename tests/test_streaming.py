@@ -52,6 +52,8 @@ def test_current_transactions_stream_equals_batch_merge(spark, scratch, feed):
     want = updates.apply_monthly_updates(history, first.unionByName(second)).collect()
     assert Counter(map(tuple, got)) == Counter(map(tuple, want))
     assert sorted((r["transaction_id"] or "", r["price"]) for r in got) == [("", 1), ("", 9), ("{A}", 150), ("{C}", 300)]
+    assert streams.compact_current_transactions(spark, f"{scratch}/state", f"{scratch}/current") == 4
+    assert Counter(map(tuple, spark.read.parquet(f"{scratch}/current").collect())) == Counter(map(tuple, want))
 
 
 def test_reading_before_any_batch_gives_empty_tables(spark, scratch):

@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from tidemark.operators import updates
 from tidemark.schemas import FEED_COLUMNS, MONTHLY_SCHEMA, YEARLY_SCHEMA
+from tidemark.sources.sinks import write_counted
 
 
 # Progress reports kept per query; a run's row count sums them, so they must cover
@@ -215,3 +216,14 @@ def read_current_transactions(spark: SparkSession, out: str) -> DataFrame:
     return current.unionByName(loose).filter(
         F.coalesce(F.col("record_status").isin(list(updates.LIVE_STATUSES)), F.lit(False))
     )
+
+
+def compact_current_transactions(spark: SparkSession, out: str, table: str) -> int:
+    """Write the live sales kept by the stream as one Parquet table; returns its rows.
+
+    Readers of the stream's output re-aggregate every batch it wrote; a compacted
+    table, rewritten after each run, lets reports read the current sales directly.
+    The table at ``table`` is replaced.
+    """
+    current = read_current_transactions(spark, out)
+    return write_counted(current, lambda df: df.write.mode("overwrite").parquet(table), "current")
