@@ -116,7 +116,8 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([d for d, _ in found], pa.int64()), pa.array([m for _, m in found], pa.binary())], names=["digest", "members"])
 
 
-def _overlap(a: pa.Array, b: pa.Array) -> pa.Array:
+def set_overlap(a: pa.Array, b: pa.Array) -> pa.Array:
+    """Sizes of the intersection and union of sets given as sorted 64-bit values."""
     shared, total = [], []
     for x, y in zip(a, b):
         x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
@@ -128,7 +129,7 @@ def _overlap(a: pa.Array, b: pa.Array) -> pa.Array:
 
 def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """a, b and their distance in percent for distinct pairs of digests."""
-    overlap = F.arrow_udf(_overlap, "shared long, total long")
+    overlap = F.arrow_udf(set_overlap, "shared long, total long")
     return (
         pairs.join(sets.select(F.col("digest").alias("a"), F.col("members").alias("x")), "a")
         .join(sets.select(F.col("digest").alias("b"), F.col("members").alias("y")), "b")
