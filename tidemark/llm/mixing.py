@@ -137,3 +137,13 @@ def mix_sources(docs: DataFrame, size: Column | None = None, weights: Sequence[i
 def mixed_words(docs: DataFrame) -> DataFrame:
     """mix_sources with the words that the mix takes from each document, copies counted."""
     return mix_sources(docs).select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
+
+
+def repeat_documents(docs: DataFrame) -> DataFrame:
+    """The rows of docs as often as the mix takes them, with all their columns.
+
+    Rows that share a doc_id are all taken as often as the one that is taken most."""
+    taken = mix_sources(docs).groupBy("doc_id").agg(F.max("copies").alias("copies")).filter("copies > 0")
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    repeated = docs.select(row).join(taken, F.col("row.doc_id") == F.col("doc_id")).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return repeated.select(*[F.col(f"row.`{c}`") for c in docs.columns])
