@@ -1,14 +1,12 @@
 """Exact Jaccard join: link texts whose sets of word runs have nearly all members in common.
 
 Jaccard distance is a metric, so distances to a pivot bound the distances between other
-documents. That only helps near a pivot: random pivots are at distance 1 from nearly every
-text. Regions are therefore formed by what similar sets must share. Each set is dealt into
-classes by hash; two sets within the threshold differ in so few members that some classes
-are equal, and an equal class puts both in one region. Within a region the smallest member
-is the pivot: members near it are linked, members further away stay, together with those
-near ones that the triangle inequality still allows as partners, and the region is joined
-again with the next pivot until nothing is left. No link is lost and no group is expanded
-into all its pairs.
+documents. That only helps near a pivot, and random pivots are at distance 1 from nearly
+every text. Regions are therefore formed by what similar sets must share: each set is dealt
+into classes by hash; two sets within the threshold differ in so few members that some
+classes are equal, and an equal class puts both in one region. The smallest member of a
+region is its pivot, and regions with one pivot are joined together, exactly. Only the links
+that hold a group together leave a region, never all its pairs.
 """
 
 from __future__ import annotations
@@ -18,6 +16,7 @@ from functools import cache
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,8 +29,8 @@ from tidemark.session import shared_dir
 THRESHOLD = 90
 #: Words in a run.
 RUN_WORDS = 3
-#: Later regions of at most so many members are compared pair by pair.
-PAIRWISE = 24
+#: Sets of a region that one task holds twice of; larger regions are dealt to several tasks.
+PART_SETS = 1024
 
 
 def word_run_sets(text: pa.Array, k: int = RUN_WORDS) -> Iterator[np.ndarray]:
@@ -80,8 +79,8 @@ def region_keys(members: np.ndarray, threshold: int = THRESHOLD) -> np.ndarray:
         np.add.at(sums, of, members)
         filled = np.bincount(of, minlength=classes) > 0
         if differ <= 3:
-            whole = sums.sum(dtype=np.uint64)
-            found = np.array([whole - sums[list(left_out)].sum(dtype=np.uint64) for left_out in combinations(range(classes), differ)], np.uint64)
+            left_out = np.array(list(combinations(range(classes), differ)), np.int64)
+            found = sums.sum(dtype=np.uint64) - sums[left_out].sum(axis=1, dtype=np.uint64)
             place = np.arange(len(found), dtype=np.uint64)
         else:
             # empty classes are only needed where they could be all that is equal
@@ -116,56 +115,55 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([d for d, _ in found], pa.int64()), pa.array([m for _, m in found], pa.binary())], names=["digest", "members"])
 
 
-def set_overlap(a: pa.Array, b: pa.Array) -> pa.Array:
-    """Sizes of the intersection and union of sets given as sorted 64-bit values."""
-    shared, total = [], []
-    for x, y in zip(a, b):
-        x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-        at = np.searchsorted(x, y)
-        shared.append(int(np.count_nonzero(x[np.minimum(at, len(x) - 1)] == y)))
-        total.append(len(x) + len(y) - shared[-1])
-    return pa.StructArray.from_arrays([pa.array(shared, pa.int64()), pa.array(total, pa.int64())], names=["shared", "total"])
-
-
-def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """a, b and their distance in percent for distinct pairs of digests."""
-    overlap = F.arrow_udf(set_overlap, "shared long, total long")
-    return (
-        pairs.join(sets.select(F.col("digest").alias("a"), F.col("members").alias("x")), "a")
-        .join(sets.select(F.col("digest").alias("b"), F.col("members").alias("y")), "b")
-        .select("a", "b", overlap("x", "y").alias("o"))
-        .select("a", "b", (F.col("o.shared") * 100 >= F.col("o.total") * THRESHOLD).alias("linked"), (100 - 100 * F.col("o.shared") / F.col("o.total")).alias("distance"))
-    )
+def shared_members(sets: list[np.ndarray]) -> np.ndarray:
+    """How many members each two sets have in common; the diagonal is of no use.
+
+    Members of one set only do not count for any two, and are left out."""
+    elements, place, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    column = np.where(count > 1, np.cumsum(count > 1) - 1, -1)[place]
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    row, column = row[column >= 0], column[column >= 0]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    total = np.zeros((len(sets), len(sets)), np.float32)
+    for at in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+        part = slice(*np.searchsorted(column, [at, at + 4096]))
+        has = np.zeros((len(sets), 4096), np.float32)
+        has[row[part], column[part] - at] = 1
+        total += has @ has.T
+    return total.astype(np.int64)
+
+
+def _join_region(region: pd.DataFrame) -> pd.DataFrame:
+    """The links of a region, less those between sets that others connect already."""
+    sets = [np.frombuffer(m, np.uint64) for m in region["members"]]
+    size, shared = np.array([len(s) for s in sets]), shared_members(sets)
+    linked = 100 * shared >= THRESHOLD * (size[:, None] + size - shared)
+    digests, left, links = region["digest"].to_numpy(), np.ones(len(sets), bool), []
+    for start in range(len(sets)):
+        todo = [start] if left[start] else []
+        left[start] = False
+        while todo:
+            found = np.flatnonzero(linked[at := todo.pop()] & left)
+            left[found] = False
+            links += [(digests[at], digests[i]) for i in found]
+            todo += found.tolist()
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
 def similarity_links(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """All links between sets that are needed to connect what is connected.
-
-    members: region, digest, distinct. sets: digest, members. Each round compares every
-    member of a region with its pivot."""
-    found = []
-    reach = 100.0 - THRESHOLD
-    while True:
-        size = Window.partitionBy("region")
-        members = members.withColumn("pivot", F.min("digest").over(size)).withColumn("n", F.count("*").over(size))
-        star = members.filter("digest <> pivot").select(F.col("digest").alias("a"), F.col("pivot").alias("b"))
-        if found:
-            small = members.filter(F.col("n") <= PAIRWISE).select("region", "digest")
-            star = star.union(small.alias("l").join(small.alias("r"), "region").filter("l.digest > r.digest").select("l.digest", "r.digest"))
-        links = _compare(star.distinct(), sets).checkpoint()
-        found.append(links.filter("linked").select("a", "b"))
-        if len(found) > 1:
-            members = members.filter(F.col("n") > PAIRWISE)
-        # far members, and near ones that a far one may still be close to
-        rest = members.join(links.withColumnRenamed("a", "digest").withColumnRenamed("b", "pivot"), ["digest", "pivot"])
-        nearest = F.min(F.when(~F.col("linked"), F.col("distance"))).over(size)
-        members = rest.withColumn("nearest", nearest).filter(F.col("distance") >= F.col("nearest") - reach - 1e-9).select("region", "digest").checkpoint()
-        if members.isEmpty():
-            break
-    out = found[0]
-    for more in found[1:]:
-        out = out.union(more)
-    return out
+    """Links (a, b) that connect all sets which chains of links within the threshold connect.
+
+    members: region, digest. sets: digest, members."""
+    pivot = F.min("digest").over(Window.partitionBy("region"))
+    joined = members.select("digest", pivot.alias("pivot")).distinct()
+    parts = joined.groupBy("pivot").agg(F.ceil(F.count("*") / PART_SETS).cast("int").alias("parts"))
+    # every two parts of a region meet in one task
+    part = F.pmod(F.xxhash64("digest"), F.col("parts")).cast("int")
+    joined = joined.join(parts, "pivot").select(
+        "digest", "pivot", F.explode(F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: F.struct(F.least(part, other).alias("low"), F.greatest(part, other).alias("high")))).alias("meet")
+    )
+    return joined.join(sets, "digest").groupBy("pivot", "meet").applyInPandas(_join_region, "a long, b long")
 
 
 def near_copies(docs: DataFrame) -> DataFrame:
