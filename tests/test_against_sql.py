@@ -70,7 +70,7 @@ def test_odd_tables(spark, data_root, name):
 
 
 def test_approximate_median_rank(spark, data_root):
-    folder = f"{data_root}/sf0.001"
+    folder = f"{data_root}/sf0.01"
     approx = queries.approx_price_by_district_period(spark, folder)
     keys = ["postcode_district", "county", "period", "hk_concentration", "is_hk_community"]
     tagged = queries.tagged(spark, folder)
@@ -83,5 +83,5 @@ def test_approximate_median_rank(spark, data_root):
         values = sorted(prices[key])
         n = len(values)
         ranks = [i + 1 for i, v in enumerate(values) if v == r["approx_median_price"]]
-        assert ranks and any(abs(k - 0.5 * n) <= max(1, 0.01 * n) for k in ranks), key
+        assert ranks and any(abs(k - 0.5 * n) <= max(0.5, 0.01 * n) for k in ranks), key
         assert r["txn_volume"] == exact[key]

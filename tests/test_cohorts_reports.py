@@ -155,15 +155,3 @@ def test_blank_district_is_never_listed(feed, document):
     tagged = cohorts.tag(jobs.clean_bronze(feed(rows)), document([area(["", "Z1"], "high")]))
     got = {r["transaction_id"]: r["hk_concentration"] for r in tagged.collect()}
     assert got == {"{E}": "none", "{F}": "high"}
-
-
-def test_lookup_size_check_and_join_without_broadcast(feed, document):
-    doc = document(DIRTY_AREAS)
-    assert cohorts.listed_postcodes(doc) == 9
-    assert cohorts.fits_broadcast(doc) and not cohorts.fits_broadcast(doc, limit=8)
-    silver = jobs.clean_bronze(feed([feed_row(f"{{B{i}}}", 1000, "2018-01-01 00:00", f"{z} 1AA")
-                                     for i, z in enumerate(["Z1", "Z2", "Z9"])]))
-    lookup = cohorts.tier_lookup(read_areas(doc))
-    with_hint = sorted(map(tuple, cohorts.add_tier(silver, lookup, broadcast=True).collect()))
-    without = sorted(map(tuple, cohorts.add_tier(silver, lookup, broadcast=False).collect()))
-    assert with_hint == without

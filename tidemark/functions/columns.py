@@ -21,7 +21,8 @@ def parse_feed_date(c: str | Column = "transfer_date") -> Column:
     days such as 30 February, other layouts and trailing text all give null, and it
     never raises, whatever the session's ANSI setting.
     """
-    return F.try_to_date(_col(c), FEED_DATE_FORMAT)
+    # the parser also takes signed years of more digits
+    return F.when(_col(c).rlike(r"\A[0-9]{4}-"), F.try_to_date(_col(c), FEED_DATE_FORMAT))
 
 
 def normalize_postcode(c: str | Column = "postcode") -> Column:

@@ -196,18 +196,22 @@ def apply_price_cap(
     """Drop rows priced above the cap; ties at the cap stay and nothing is clamped.
 
     Without ``by`` there is one cap over all rows, evaluated as a scalar subquery.
-    With ``by`` (for example ``["county"]``) each group gets its own approximate
-    cap; a null key is its own group. The per-group caps are a one-row-per-group
+    With ``by`` (for example ``["county"]``) each group gets its own cap, exact with
+    ``rel_error == 0``; a null key is its own group. The per-group caps are a one-row-per-group
     table joined back null-safely; adaptive execution broadcasts it when its
     measured size allows, and shuffles it otherwise.
     """
-    if cap_keeps_everything(p, rel_error):
+    if not by and cap_keeps_everything(p, rel_error):
         return precap
     if not by:
         cap = price_cap(precap, p, rel_error)
         return precap.filter(F.col("price") <= cap.scalar())
     by = list(by)
-    caps = precap.groupBy(*by).agg(approx_quantile_expr("price", p, rel_error).alias("_cap"))
+    if rel_error == 0:
+        rank = F.ceil(F.lit(Decimal(str(p))) * F.col("_size"))
+        caps = ranks_from_counts(value_counts(precap, by, "price", None), by, "price", {"_cap": rank}).select(*by, "_cap")
+    else:
+        caps = precap.groupBy(*by).agg(approx_quantile_expr("price", p, rel_error).alias("_cap"))
     caps = caps.withColumnsRenamed({k: f"_cap_{k}" for k in by})
     joined = precap.join(caps, [F.col(k).eqNullSafe(F.col(f"_cap_{k}")) for k in by], "inner")
     return joined.filter(F.col("price") <= F.col("_cap")).drop("_cap", *[f"_cap_{k}" for k in by])
@@ -277,16 +281,14 @@ def dedupe_latest(
     UTF-8 bytes, which orders like code points), so exact copies collapse to one.
     Rows with a null id all pass through.
 
-    This is a ``max`` over a struct per id: a hash aggregate that combines map-side,
-    so even an id repeated on a third of all rows reduces to one row per task
-    before the shuffle.
+    This is a ``max`` over a struct per id, combined map-side, so even an id repeated on
+    a third of all rows reduces to one row per task before the shuffle. Rows with a null
+    id are groups of their own, so one scan serves both kinds.
     """
     cols = df.columns
     order = list(order_cols) + [c for c in tie_cols if c not in order_cols]
     rest = [c for c in cols if c not in order]
     packed = F.struct(*[F.col(c) for c in order + rest]).alias("_rec")
-    keyed = df.filter(F.col(id_col).isNotNull())
-    best = keyed.groupBy(id_col).agg(F.max(packed).alias("_rec")).select(
-        *[F.col(f"_rec.{c}").alias(c) for c in cols]
-    )
-    return best.unionByName(df.filter(F.col(id_col).isNull()))
+    own = F.when(F.col(id_col).isNull(), F.monotonically_increasing_id())
+    best = df.select(F.col(id_col).alias("_id"), own.alias("_own"), packed).groupBy("_id", "_own").agg(F.max("_rec").alias("_rec"))
+    return best.select(*[F.col(f"_rec.{c}").alias(c) for c in cols])

@@ -4,10 +4,7 @@ An area lists one or more postcode districts and a tier (``hk_concentration``):
 ``high`` or ``medium``; any other value is ignored. Every sale is tagged with the
 tier of its postcode district (``none`` when unlisted) and with one period label.
 
-The lookups come from the area document, whose postcode entries bound their size.
-That bound is counted first; under :data:`BROADCAST_LIMIT` the lookup is broadcast
-and tagging a sale never shuffles the sales, above it the lookup is joined like any
-other table and adaptive execution picks the join.
+The lookups come from the area document; Spark measures them and broadcasts small ones.
 """
 
 from __future__ import annotations
@@ -23,9 +20,6 @@ MEDIUM = "medium"
 NONE = "none"
 COMMUNITY_TIERS = [HIGH, MEDIUM]
 
-# Lookups with at most this many entries are broadcast to every task.
-BROADCAST_LIMIT = 1_000_000
-
 # Marker colours of the area map: high-tier areas, then every other area.
 HIGH_COLOUR = "#FF4B4B"
 OTHER_COLOUR = "#FFA500"
@@ -48,37 +42,13 @@ def tier_lookup(areas: DataFrame) -> DataFrame:
     )
 
 
-def listed_postcodes(document: DataFrame) -> int:
-    """Postcode entries over all areas of the document, repeats included.
-
-    Both the tier lookup and the coordinate table have at most this many rows, so
-    it is the size check behind broadcasting them. One small aggregate computes it.
-    """
-    per_row = F.aggregate(
-        F.coalesce(F.col("areas"), F.array()),
-        F.lit(0).cast("long"),
-        lambda acc, a: acc + F.coalesce(F.array_size(a["postcodes"]), F.lit(0)).cast("long"),
-    )
-    return int(document.agg(F.coalesce(F.sum(per_row), F.lit(0))).first()[0])
-
-
-def fits_broadcast(document: DataFrame, limit: int | None = None) -> bool:
-    """True when the document's lookups are small enough to broadcast."""
-    return listed_postcodes(document) <= (BROADCAST_LIMIT if limit is None else limit)
-
-
-def add_tier(silver: DataFrame, lookup: DataFrame, broadcast: bool = False) -> DataFrame:
+def add_tier(silver: DataFrame, lookup: DataFrame) -> DataFrame:
     """Add ``hk_concentration`` (``none`` when the district is unlisted or null) and
     ``is_hk_community`` (true for high or medium, never null). County plays no part.
-
-    ``broadcast`` ships the lookup to every task; pass it only for a lookup whose
-    size has been checked (see :func:`fits_broadcast`).
     """
     tiers = lookup.select(
         F.col("postcode_district").alias("_tier_district"), F.col("hk_concentration").alias("_tier")
     )
-    if broadcast:
-        tiers = F.broadcast(tiers)
     # A blank district is never a listed one, even if the document lists "".
     listed = (F.col("postcode_district") == F.col("_tier_district")) & (F.col("postcode_district") != "")
     joined = silver.join(tiers, listed, "left")
@@ -101,7 +71,7 @@ def add_period(df: DataFrame, calendar: PolicyCalendar = DEFAULT_CALENDAR) -> Da
 def tag(silver: DataFrame, document: DataFrame, calendar: PolicyCalendar = DEFAULT_CALENDAR) -> DataFrame:
     """Silver rows with ``hk_concentration``, ``is_hk_community`` and ``period``."""
     lookup = tier_lookup(read_areas(document))
-    return add_period(add_tier(silver, lookup, broadcast=fits_broadcast(document)), calendar)
+    return add_period(add_tier(silver, lookup), calendar)
 
 
 def community_only(tagged: DataFrame) -> DataFrame:

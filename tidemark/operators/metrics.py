@@ -234,7 +234,7 @@ def yearly_district_volumes(silver: DataFrame) -> DataFrame:
     )
 
 
-def approx_price_by_district_period(tagged: DataFrame, rel_error: float = 0.01) -> DataFrame:
+def approx_price_by_district_period(tagged: DataFrame, rel_error: float = 0.0001) -> DataFrame:
     """Approximate median price (rank within ``rel_error`` of the middle) and exact
     volume per district, county, period and tier: one sketch aggregate, no sort."""
     keys = ["postcode_district", "county", "period", "hk_concentration", "is_hk_community"]

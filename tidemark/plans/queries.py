@@ -96,8 +96,8 @@ def trim_outliers_exact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trim_outliers_by_county(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver with one approximate cap per county (null county its own group)."""
-    return jobs.clean_bronze(tables.history(spark, folder), cap_by=["county"])
+    """Silver without the sales above their own county's exact 0.995 price quantile."""
+    return jobs.clean_bronze(tables.history(spark, folder), cap_by=["county"], cap_rel_error=0.0)
 
 
 def dedupe_transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -325,7 +325,7 @@ def uplift_with_coordinates(spark: SparkSession, folder: str) -> DataFrame:
     document = tables.area_document(spark, folder)
     coords = cohorts.area_coordinates(areas_of(document))
     uplift = metrics.uplift_summary(tagged(spark, folder))
-    return reports.uplift_with_coordinates(uplift, coords, broadcast=cohorts.fits_broadcast(document))
+    return reports.uplift_with_coordinates(uplift, coords)
 
 
 def period_comparison(
@@ -334,6 +334,13 @@ def period_comparison(
     return reports.period_comparison(metrics.hk_vs_national_comparison(tagged(spark, folder)), periods)
 
 
+def premium_report(
+    spark: SparkSession, folder: str, periods: Sequence[str] = tuple(DASHBOARD_PERIODS)
+) -> DataFrame:
+    """Tier and national medians of the chosen periods under their display column names."""
+    return reports.premium_report(metrics.hk_vs_national_comparison(tagged(spark, folder)), periods)
+
+
 def silver_to_gold(spark: SparkSession, folder: str) -> DataFrame:
     """Write silver, then the four gold tables from it; row count per gold table."""
     out = run_dir(spark, "gold")

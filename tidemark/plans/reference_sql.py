@@ -170,7 +170,12 @@ PRICE_CAP_QUANTILE = f"SELECT max(price) AS price_cap FROM ({_precap('price_paid
 
 BRONZE_TO_SILVER = SILVER_SQL
 
-TRIM_OUTLIERS_BY_COUNTY = SILVER_SQL
+TRIM_OUTLIERS_BY_COUNTY = f"""WITH s AS ({SILVER_SQL}),
+ranked AS (SELECT county, price, row_number() OVER (PARTITION BY county ORDER BY price) AS r,
+    count(*) OVER (PARTITION BY county) AS n FROM s),
+cap AS (SELECT county, min(price) AS c FROM ranked WHERE r >= (n * 995 + 999) // 1000 GROUP BY county)
+SELECT s.* FROM s JOIN cap ON s.county IS NOT DISTINCT FROM cap.county WHERE s.price <= cap.c
+"""
 
 TRIM_OUTLIERS_EXACT = f"""WITH s AS ({SILVER_SQL}),
 ranked AS (SELECT price, row_number() OVER (ORDER BY price) AS r, count(*) OVER () AS n FROM s),

@@ -26,21 +26,6 @@ from tidemark.schemas import FEED_COLUMNS, MONTHLY_SCHEMA, YEARLY_SCHEMA
 from tidemark.sources.sinks import write_counted
 
 
-# Progress reports kept per query; a run's row count sums them, so they must cover
-# every micro-batch of the run (one per landed file).
-PROGRESS_KEPT = 100_000
-
-
-def _stream_session(spark: SparkSession) -> SparkSession:
-    """A sibling session (same SparkContext) that keeps every progress report.
-
-    The setting lives only in the sibling, so the caller's session is unchanged.
-    """
-    sibling = spark.newSession()
-    sibling.conf.set("spark.sql.streaming.numRecentProgressUpdates", str(PROGRESS_KEPT))
-    return sibling
-
-
 def _drop_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema)
     if files_per_batch:
@@ -48,12 +33,11 @@ def _drop_stream(spark: SparkSession, folder: str, schema: StructType, files_per
     return reader.parquet(folder)
 
 
-def _run(query) -> int:
-    """Wait for an available-now query; returns the input rows it processed."""
+def _run(query) -> None:
+    """Wait for an available-now query to take all that has landed."""
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return sum(int(p["numInputRows"]) for p in query.recentProgress)
 
 
 def ingest_new_drops(
@@ -61,7 +45,7 @@ def ingest_new_drops(
     landing: str,
     change_table: str,
     checkpoint: str,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
 ) -> int:
     """Append every row of each monthly drop not yet ingested to the change table.
 
@@ -70,7 +54,8 @@ def ingest_new_drops(
     after a failure is not written twice. Returns the rows appended by this run
     (0 when nothing new has landed).
     """
-    stream = _drop_stream(_stream_session(spark), landing, MONTHLY_SCHEMA, files_per_batch)
+    before = _read_or_empty(spark, change_table, MONTHLY_SCHEMA).count()
+    stream = _drop_stream(spark, landing, MONTHLY_SCHEMA, files_per_batch)
     query = (
         stream.writeStream.format("parquet")
         .option("path", change_table)
@@ -79,7 +64,8 @@ def ingest_new_drops(
         .trigger(availableNow=True)
         .start()
     )
-    return _run(query)
+    _run(query)
+    return _read_or_empty(spark, change_table, MONTHLY_SCHEMA).count() - before
 
 
 def read_change_table(spark: SparkSession, change_table: str) -> DataFrame:
@@ -98,16 +84,16 @@ def _overwrite_batch(out: str):
 
 
 def stream_drop_volumes(
-    spark: SparkSession, landing: str, out: str, checkpoint: str, files_per_batch: int | None = 1
-) -> int:
+    spark: SparkSession, landing: str, out: str, checkpoint: str, files_per_batch: int | None = None
+) -> None:
     """Keep running row counts per (drop month, record status) as drops land.
 
     A streaming aggregate holds the counts and the earliest ``landed_at`` per group
     in checkpointed state; in update mode each micro-batch emits only the groups
     its drop touched, and those rows are written under the batch number. A null
-    status is its own group. Returns the input rows processed by this run.
+    status is its own group.
     """
-    stream = _drop_stream(_stream_session(spark), landing, MONTHLY_SCHEMA, files_per_batch)
+    stream = _drop_stream(spark, landing, MONTHLY_SCHEMA, files_per_batch)
     counts = stream.groupBy("drop_month", "record_status").agg(
         F.count(F.lit(1)).alias("rows"), F.min("landed_at").alias("landed_at")
     )
@@ -118,7 +104,7 @@ def stream_drop_volumes(
         .trigger(availableNow=True)
         .start()
     )
-    return _run(query)
+    _run(query)
 
 
 VOLUME_BATCH_SCHEMA = "drop_month string, record_status string, rows bigint, landed_at timestamp, batch long"
@@ -149,19 +135,18 @@ def stream_current_transactions(
     monthly_landing: str,
     out: str,
     checkpoint: str,
-    files_per_batch: int | None = 1,
-) -> int:
+    files_per_batch: int | None = None,
+) -> None:
     """Maintain the live set of sales as yearly and monthly drops land.
 
     State is one record per transaction id: the greatest row so far in merge order
     (see :mod:`tidemark.operators.updates`). A ``max`` is order-free, so a drop that
     lands late still loses to a later drop month. Each micro-batch writes the ids it
     touched under its batch number. Rows without an id need no state and are
-    appended as they come by a second query. Returns the input rows processed.
+    appended as they come by a second query.
     """
-    session = _stream_session(spark)
-    yearly = _drop_stream(session, yearly_landing, YEARLY_SCHEMA, files_per_batch)
-    monthly = _drop_stream(session, monthly_landing, MONTHLY_SCHEMA, files_per_batch)
+    yearly = _drop_stream(spark, yearly_landing, YEARLY_SCHEMA, files_per_batch)
+    monthly = _drop_stream(spark, monthly_landing, MONTHLY_SCHEMA, files_per_batch)
     rows = updates.merge_rows(yearly, monthly)
     state = rows.filter(F.col("transaction_id").isNotNull()).groupBy("transaction_id").agg(
         F.max(updates.ORDER).alias("_win")
@@ -173,7 +158,7 @@ def stream_current_transactions(
         .trigger(availableNow=True)
         .start()
     )
-    processed = _run(keyed)
+    _run(keyed)
     loose = (
         rows.filter(F.col("transaction_id").isNull())
         .select(*updates.MERGED_COLUMNS)
@@ -185,7 +170,6 @@ def stream_current_transactions(
         .start()
     )
     _run(loose)
-    return processed
 
 
 def _keyed_schema() -> StructType:
