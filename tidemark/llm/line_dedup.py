@@ -61,20 +61,20 @@ def _one_edit_copies(docs: DataFrame, lines: DataFrame) -> DataFrame:
         return [F.coalesce(F.bit_xor(F.xxhash64(F.lit(salt), F.col("at") - shift, "word")).over(over), F.lit(0)) for salt in ("a", "b")]
 
     left, right, all_words = joined(before, 0), joined(after, 1), joined(Window.partitionBy("doc_id", "line"), 0)
-    place = F.struct("doc_id", "line").alias("place")
-    variant = [a.bitwiseXOR(b) for a, b in zip(left, right)]
-    dropped = words.select(place, "at", F.array(*variant).alias("rest"), F.array(*all_words).alias("full"))
-    kinds = dropped.select("place", F.explode(F.concat(
-        F.array(
-            # a replaced word: both lines drop the same place; an added one: one drops it, the other is whole
-            F.struct(F.col("rest"), F.col("at").alias("at"), F.lit("both").alias("kind"), F.lit("both").alias("partner")),
-            F.struct(F.col("rest"), F.lit(-1).alias("at"), F.lit("dropped").alias("kind"), F.lit("whole").alias("partner")),
-        ),
-        F.when(F.col("at") == 0, F.array(F.struct(F.col("full").alias("rest"), F.lit(-1).alias("at"), F.lit("whole").alias("kind"), F.lit("dropped").alias("partner"))))
-        .otherwise(F.array()),
-    )).alias("v")).select("place", "v.*").checkpoint()
-    earliest = kinds.groupBy("rest", "at", F.col("kind").alias("partner")).agg(F.min("place").alias("first"))
-    return kinds.join(earliest, ["rest", "at", "partner"]).filter(F.col("first") < F.col("place")).select("place.*").distinct()
+    (rest_a, rest_b), (full_a, full_b) = [x.bitwiseXOR(y) for x, y in zip(left, right)], all_words
+
+    def variant(a: str, b: str, at: Column, whole: bool) -> Column:
+        return F.struct(F.col(a).alias("a"), F.col(b).alias("b"), at.cast("int").alias("at"), F.lit(whole).alias("whole"))
+
+    # a replaced word: both lines drop the same place; an added one: one line drops it, the other is whole
+    dropped = words.select("doc_id", "line", "at", rest_a.alias("rest_a"), rest_b.alias("rest_b"), full_a.alias("full_a"), full_b.alias("full_b"))
+    parts = F.array(variant("rest_a", "rest_b", F.col("at"), False), variant("rest_a", "rest_b", F.lit(-1), False))
+    whole = F.when(F.col("at") == 0, F.array(variant("full_a", "full_b", F.lit(-1), True))).otherwise(F.array())
+    variants = dropped.select("doc_id", "line", F.explode(F.concat(parts, whole)).alias("v")).select("doc_id", "line", "v.*")
+    same, place = Window.partitionBy("a", "b", "at"), F.struct("doc_id", "line")
+    first_whole, first_part = F.min(F.when(F.col("whole"), place)).over(same), F.min(F.when(~F.col("whole"), place)).over(same)
+    partner = F.when(F.col("whole") | (F.col("at") >= 0), first_part).otherwise(first_whole)
+    return variants.withColumn("first", partner).filter(F.col("first") < place).select("doc_id", "line").distinct()
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -85,9 +85,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     first = lines.groupBy("digest").agg(F.min(F.struct("doc_id", "line")).alias("first"))
     exact = lines.select("doc_id", "line", "digest").join(first, "digest").filter(F.struct("doc_id", "line") > F.col("first")).select("doc_id", "line")
 
-    halves = lines.select("digest", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.min("digest").alias("low"), F.max("digest").alias("high")).filter("low <> high").select("half")
-    alike = halves.join(shared, "half").select("digest").distinct()
+    half = Window.partitionBy("half")
+    alike = (
+        lines.select("digest", F.explode("halves").alias("half")).withColumn("low", F.min("digest").over(half)).withColumn("high", F.max("digest").over(half))
+        .filter("low <> high").select("digest").distinct()
+    )
     near = _one_edit_copies(docs, first.join(alike, "digest").select("first.*"))
     # a line equal to one that goes for its likeness to an earlier line is itself not the first
     return exact.union(near).distinct()
