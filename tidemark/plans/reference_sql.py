@@ -510,3 +510,8 @@ SELECT m.year_month, hk_concentration, txn_count, CAST(national_txn_count AS BIG
             ELSE {_round2('txn_count * 100.0 / national_txn_count')} END AS share_pct
 FROM m JOIN n USING (year_month) WHERE hk_concentration IN ('high', 'medium')
 """
+
+PREMIUM_REPORT = f"""SELECT period AS "Period", hk_concentration AS "HK Concentration", hk_median_price AS "HK Median Price",
+    national_median_price AS "National Median Price", premium_pct AS "Premium %"
+FROM ({HK_VS_NATIONAL_COMPARISON}) WHERE period IN ('P0_baseline', 'P2_bno_only')
+"""
