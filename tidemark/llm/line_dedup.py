@@ -3,11 +3,11 @@
 The deletion neighbourhood of a line is every line that dropping one of its words leaves.
 Two lines are one edit apart (a word replaced, added or dropped) exactly if they leave the
 same words when the same place is dropped from both, or if dropping a word from one gives
-the other. All these variants are emitted as hashes and joined by equality. Most lines are
-unlike any other, and need no variants: one edit leaves the first or the last half of a
-line as it was, so only lines that share such a half with another are looked at.
+the other. The neighbourhood is searched in two steps, so that unlike lines stay cheap:
+first a quarter of the line is dropped at a time, then, only for lines that are equal in
+all but one quarter, each word of that quarter. Variants are compared as hashes.
 
-Everything is DataFrame operations; word hashes are combined by exclusive or, place by place.
+Everything is DataFrame operations. Copies of a line are merged before lines are compared.
 """
 
 from __future__ import annotations
@@ -15,84 +15,95 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.session import shared_dir
-
 #: Lines of fewer words are dropped only if they equal an earlier line.
 MIN_WORDS = 5
+#: Parts of a line that are dropped one at a time in the first step.
+PARTS = 4
 SPACES = r"[\x20\x09-\x0D]+"
+WORD = r"[^\x20\x09-\x0D]"
 
 
 def _words(line: Column) -> Column:
     return F.filter(F.split(line, SPACES), lambda w: w != "")
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """doc_id, line (its number from 0) and words of every line with a word."""
-    return (
-        docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "value"))
-        .select("doc_id", "line", _words(F.col("value")).alias("words")).filter(F.size("words") > 0)
-    )
+def _rounded(n: Column) -> Column:
+    """n without its lower binary digits, so that few lines have a length and the next one rounded apart."""
+    step = F.greatest(F.lit(1), F.pow(F.lit(2), F.floor(F.log2(n)) - 3).cast("int"))
+    return n - n % step
 
 
-def _halves(words: Column) -> Column:
-    """Hashes of the first and the last words that a line shares with any line one edit away.
+def _without_part(words: Column) -> Column:
+    """For each part of a line: a hash of all other words, and the part's first place and length.
 
-    Lines of n and n + 1 words must have a half of one length in common, so both lengths count."""
+    Parts are laid out for the line's rounded length and for that of a line one word shorter;
+    lines one edit apart have a layout in common, and the edit is in one part of it."""
     n = F.size(words)
 
-    def half(length: Column) -> Column:
-        return F.array(F.xxhash64(F.lit("first"), length, F.slice(words, F.lit(1), length)), F.xxhash64(F.lit("last"), length, F.slice(words, n - length + 1, length)))
+    def part(length: Column, i: int) -> Column:
+        before, after = F.floor(length * i / PARTS).cast("int"), length - F.floor(length * (i + 1) / PARTS).cast("int")
+        rest = F.xxhash64(length, F.lit(i), F.slice(words, F.lit(1), before), F.slice(words, n - after + 1, after))
+        return F.struct(rest.alias("rest"), before.alias("start"), (n - before - after).alias("length"))
+
+    layouts = F.array_distinct(F.array(_rounded(n), _rounded(n - 1)))
+    return F.when(n >= MIN_WORDS, F.flatten(F.transform(layouts, lambda length: F.array(*[part(length, i) for i in range(PARTS)]))))
 
-    return F.when(n >= MIN_WORDS, F.array_distinct(F.concat(half(F.floor((n - 1) / 2).cast("int")), half(F.floor(n / 2).cast("int")))))
+
+def _first_lines(docs: DataFrame) -> DataFrame:
+    """doc_id, line (its number from 0) and parts of the first copy of every line with a word."""
+    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "value")).filter(F.col("value").rlike(WORD))
+    lines = lines.select("doc_id", "line", _words(F.col("value")).alias("words"))
+    copies = lines.groupBy(F.xxhash64(F.lit("a"), "words").alias("a"), F.xxhash64(F.lit("b"), "words").alias("b"))
+    return copies.agg(F.min(F.struct("doc_id", "line", _without_part(F.col("words")).alias("parts"))).alias("first")).select("first.*")
 
 
 def _one_edit_copies(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """doc_id and line of the given lines that are one edit from an earlier one of them.
+    """doc_id and line of the given lines that are one edit from an earlier one of them."""
+    same = Window.partitionBy("rest").orderBy("doc_id", "line")
+    alike = (
+        lines.select("doc_id", "line", F.explode("parts").alias("p")).select("doc_id", "line", "p.*")
+        .withColumn("met", F.lag("line").over(same).isNotNull() | F.lead("line").over(same).isNotNull()).filter("met")
+        .groupBy("doc_id").agg(F.collect_list(F.struct("line", "rest", "start", "length")).alias("parts"))
+    )
+    texts = docs.select(F.col("doc_id").alias("id"), "text").join(alike, F.col("id").eqNullSafe(F.col("doc_id")))
 
-    lines: doc_id, line."""
-    chosen = lines.groupBy("doc_id").agg(F.collect_set("line").alias("chosen"))
-    texts = docs.select("doc_id", "text").join(chosen, "doc_id")
-    words = _lines(texts).join(lines, ["doc_id", "line"]).select("doc_id", "line", F.posexplode("words").alias("at", "word"))
-    line = Window.partitionBy("doc_id", "line").orderBy("at")
-    before, after = line.rowsBetween(Window.unboundedPreceding, -1), line.rowsBetween(1, Window.unboundedFollowing)
+    def with_words(p: Column) -> Column:
+        words = F.slice(_words(F.get("lines", p["line"])), p["start"] + 1, p["length"])
+        return F.struct(p["line"].alias("line"), p["rest"].alias("rest"), words.alias("words"))
 
-    def joined(over, shift: int) -> list[Column]:
-        # two hashes of each word and its place, so that no two variants are mistaken for each other
-        return [F.coalesce(F.bit_xor(F.xxhash64(F.lit(salt), F.col("at") - shift, "word")).over(over), F.lit(0)) for salt in ("a", "b")]
+    parts = texts.select("doc_id", "parts", F.split("text", "\n").alias("lines")).select("doc_id", F.explode(F.transform("parts", with_words)).alias("p"))
 
-    left, right, all_words = joined(before, 0), joined(after, 1), joined(Window.partitionBy("doc_id", "line"), 0)
-    (rest_a, rest_b), (full_a, full_b) = [x.bitwiseXOR(y) for x, y in zip(left, right)], all_words
+    def variant(at: Column) -> Column:
+        left = F.concat(F.slice("words", F.lit(1), at), F.slice("words", at + 2, F.size("words")))
+        return F.struct(at.alias("at"), F.xxhash64("rest", left).alias("left"))
 
-    def variant(a: str, b: str, at: Column, whole: bool) -> Column:
-        return F.struct(F.col(a).alias("a"), F.col(b).alias("b"), at.cast("int").alias("at"), F.lit(whole).alias("whole"))
+    whole = F.array(F.struct(F.lit(-1).alias("at"), F.xxhash64("rest", "words").alias("left")))
+    shorter = F.when(F.size("words") > 0, F.transform(F.sequence(F.lit(0), F.size("words") - 1), variant)).otherwise(F.array())
+    variants = parts.select("doc_id", "p.*").select("doc_id", "line", "rest", F.explode(F.concat(whole, shorter)).alias("v")).select("doc_id", "line", "rest", "v.*")
 
     # a replaced word: both lines drop the same place; an added one: one line drops it, the other is whole
-    dropped = words.select("doc_id", "line", "at", rest_a.alias("rest_a"), rest_b.alias("rest_b"), full_a.alias("full_a"), full_b.alias("full_b"))
-    parts = F.array(variant("rest_a", "rest_b", F.col("at"), False), variant("rest_a", "rest_b", F.lit(-1), False))
-    whole = F.when(F.col("at") == 0, F.array(variant("full_a", "full_b", F.lit(-1), True))).otherwise(F.array())
-    variants = dropped.select("doc_id", "line", F.explode(F.concat(parts, whole)).alias("v")).select("doc_id", "line", "v.*")
-    same, place = Window.partitionBy("a", "b", "at"), F.struct("doc_id", "line")
-    first_whole, first_part = F.min(F.when(F.col("whole"), place)).over(same), F.min(F.when(~F.col("whole"), place)).over(same)
-    partner = F.when(F.col("whole") | (F.col("at") >= 0), first_part).otherwise(first_whole)
-    return variants.withColumn("first", partner).filter(F.col("first") < place).select("doc_id", "line").distinct()
-
-
-def repeated_lines(docs: DataFrame) -> DataFrame:
-    """doc_id and line (from 0) of every line that copies an earlier one, by doc_id and place."""
-    shared_dir(docs.sparkSession)
-    digest = F.struct(F.xxhash64(F.lit("a"), "words"), F.xxhash64(F.lit("b"), "words"))
-    lines = _lines(docs).select("doc_id", "line", digest.alias("digest"), _halves(F.col("words")).alias("halves")).checkpoint()
-    first = lines.groupBy("digest").agg(F.min(F.struct("doc_id", "line")).alias("first"))
-    exact = lines.select("doc_id", "line", "digest").join(first, "digest").filter(F.struct("doc_id", "line") > F.col("first")).select("doc_id", "line")
-
-    half = Window.partitionBy("half")
-    alike = (
-        lines.select("digest", F.explode("halves").alias("half")).withColumn("low", F.min("digest").over(half)).withColumn("high", F.max("digest").over(half))
-        .filter("low <> high").select("digest").distinct()
+    place, equal = F.struct("doc_id", "line"), Window.partitionBy("rest", "left")
+    return (
+        variants.withColumn("whole", F.min(F.when(F.col("at") < 0, place)).over(equal)).withColumn("short", F.min(F.when(F.col("at") >= 0, place)).over(equal))
+        .withColumn("replaced", F.min(place).over(Window.partitionBy("rest", "left", "at")))
+        .filter(F.when(F.col("at") < 0, F.col("short") < place).otherwise((F.col("replaced") < place) | F.coalesce(F.col("whole") < place, F.lit(False))))
+        .select("doc_id", "line")
     )
-    near = _one_edit_copies(docs, first.join(alike, "digest").select("first.*"))
-    # a line equal to one that goes for its likeness to an earlier line is itself not the first
-    return exact.union(near).distinct()
+
+
+def _kept_lines(docs: DataFrame) -> DataFrame:
+    """id of each document that keeps lines with words, and for its lines, up to the last of these, whether it does."""
+    first = _first_lines(docs)
+    near = _one_edit_copies(docs, first)
+    lines = first.select("doc_id", "line", F.lit(False).alias("near")).union(near.select("doc_id", "line", F.lit(True)))
+    kept = lines.groupBy(F.col("doc_id").alias("id")).agg(F.collect_set("line").alias("lines"), F.collect_set(F.when(F.col("near"), F.col("line"))).alias("near"))
+    kept = kept.select("id", F.array_sort(F.array_except("lines", "near")).alias("lines"))
+
+    def up_to(line: Column, i: Column) -> Column:
+        gap = line - F.when(i > 0, F.get("lines", i - 1)).otherwise(-1) - 1
+        return F.concat(F.array_repeat(F.lit(False), gap), F.array(F.lit(True)))
+
+    return kept.select("id", F.flatten(F.transform("lines", up_to)).alias("keep"))
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -102,11 +113,10 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     line feeds and are compared as words, so white space does not count; each copy of a line
     goes but the first by doc_id and place, whether or not that one goes for its likeness to
     a still earlier line. Lines without words stay. Documents that lose all their words go;
-    those without words before, null texts included, stay."""
-    gone = repeated_lines(docs).groupBy("doc_id").agg(F.collect_list("line").alias("lines"))
+    those without words before, null texts included, stay. Rows that share a doc_id, or have
+    none, count as one document: a line that one of them keeps may stay in the others."""
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
-    found = docs.select(row).join(gone, F.col("row.doc_id") == F.col("doc_id"), "left")
-    left = F.array_join(F.filter(F.split("row.text", "\n"), lambda _, i: ~F.array_contains("lines", i)), "\n")
-    text = F.when(F.col("lines").isNull(), F.col("row.text")).otherwise(left)
-    kept = found.withColumn("left", text).filter(F.col("lines").isNull() | F.col("left").rlike(r"[^\x20\x09-\x0D]"))
+    found = docs.select(row).join(_kept_lines(docs), F.col("row.doc_id").eqNullSafe(F.col("id")), "left")
+    left = F.array_join(F.filter(F.split("row.text", "\n"), lambda line, i: F.coalesce(F.get("keep", i), F.lit(False)) | ~line.rlike(WORD)), "\n")
+    kept = found.withColumn("left", left).filter(F.col("row.text").isNull() | F.col("left").rlike(WORD) | ~F.col("row.text").rlike(WORD))
     return kept.select(*[F.col("left").alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns])
