@@ -59,3 +59,10 @@ def test_matches_direct_search(spark):
 
 def test_empty_table(spark):
     assert drop_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_shared_doc_ids_and_maps(spark):
+    a, b = "one line of six words here", "another line that nobody else has"
+    rows = [(1, a, {"k": 1}), (1, a, {"k": 1}), (1, b, {"k": 2}), (None, b, None), (None, a + "\n" + "x y", None), (None, None, None)]
+    out = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string, `row` map<string,int>"))
+    assert sorted(map(str, (r.text for r in out.collect()))) == sorted(["None", b, a + "\nx y"]), "null ids come first"

@@ -49,29 +49,48 @@ def _without_part(words: Column) -> Column:
     return F.when(n >= MIN_WORDS, F.flatten(F.transform(layouts, lambda length: F.array(*[part(length, i) for i in range(PARTS)]))))
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """docs with its columns renamed to c0, c1 and so on, so that no name clashes."""
+    return docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])
+
+
+def _row_hash(docs: DataFrame) -> Column:
+    """Tells rows of _numbered(docs) apart that share a doc_id. Maps have no hash of their own."""
+    return F.xxhash64(*[F.to_json(F.struct(f"c{i}")) if "map<" in kind else F.col(f"c{i}") for i, (_, kind) in enumerate(docs.dtypes)])
+
+
+def _join_rows(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
+    """_numbered(docs) with what was found for each row (columns doc_id, row and others).
+
+    The condition reads every column, so that all joins of a query share one shuffle of the texts."""
+    doc_id = F.col(f"c{docs.columns.index('doc_id')}")
+    return _numbered(docs).join(found.hint("merge"), (_row_hash(docs) == F.col("row")) & doc_id.eqNullSafe(F.col("doc_id")), how)
+
+
 def _first_lines(docs: DataFrame) -> DataFrame:
-    """doc_id, line (its number from 0) and parts of the first copy of every line with a word."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "value")).filter(F.col("value").rlike(WORD))
-    lines = lines.select("doc_id", "line", _words(F.col("value")).alias("words"))
+    """doc_id, row, line (its number from 0) and parts of the first copy of every line with a word."""
+    doc_id, text = (F.col(f"c{docs.columns.index(c)}") for c in ("doc_id", "text"))
+    lines = _numbered(docs).select(doc_id.alias("doc_id"), _row_hash(docs).alias("row"), F.posexplode(F.split(text, "\n")).alias("line", "value"))
+    lines = lines.filter(F.col("value").rlike(WORD)).select("doc_id", "row", "line", _words(F.col("value")).alias("words"))
     copies = lines.groupBy(F.xxhash64(F.lit("a"), "words").alias("a"), F.xxhash64(F.lit("b"), "words").alias("b"))
-    return copies.agg(F.min(F.struct("doc_id", "line", _without_part(F.col("words")).alias("parts"))).alias("first")).select("first.*")
+    return copies.agg(F.min(F.struct("doc_id", "row", "line", _without_part(F.col("words")).alias("parts"))).alias("first")).select("first.*")
 
 
 def _one_edit_copies(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """doc_id and line of the given lines that are one edit from an earlier one of them."""
-    same = Window.partitionBy("rest").orderBy("doc_id", "line")
+    """doc_id, row and line of the given lines that are one edit from an earlier one of them."""
+    same = Window.partitionBy("rest").orderBy("row", "line")
     alike = (
-        lines.select("doc_id", "line", F.explode("parts").alias("p")).select("doc_id", "line", "p.*")
+        lines.select("doc_id", "row", "line", F.explode("parts").alias("p")).select("doc_id", "row", "line", "p.*")
         .withColumn("met", F.lag("line").over(same).isNotNull() | F.lead("line").over(same).isNotNull()).filter("met")
-        .groupBy("doc_id").agg(F.collect_list(F.struct("line", "rest", "start", "length")).alias("parts"))
+        .groupBy("row", "doc_id").agg(F.collect_list(F.struct("line", "rest", "start", "length")).alias("parts"))
     )
-    texts = docs.select(F.col("doc_id").alias("id"), "text").join(alike, F.col("id").eqNullSafe(F.col("doc_id")))
+    text = F.col(f"c{docs.columns.index('text')}")
 
     def with_words(p: Column) -> Column:
         words = F.slice(_words(F.get("lines", p["line"])), p["start"] + 1, p["length"])
         return F.struct(p["line"].alias("line"), p["rest"].alias("rest"), words.alias("words"))
 
-    parts = texts.select("doc_id", "parts", F.split("text", "\n").alias("lines")).select("doc_id", F.explode(F.transform("parts", with_words)).alias("p"))
+    parts = _join_rows(docs, alike, "inner").select("doc_id", "row", "parts", F.split(text, "\n").alias("lines")).select("doc_id", "row", F.explode(F.transform("parts", with_words)).alias("p"))
 
     def variant(at: Column) -> Column:
         left = F.concat(F.slice("words", F.lit(1), at), F.slice("words", at + 2, F.size("words")))
@@ -79,31 +98,31 @@ def _one_edit_copies(docs: DataFrame, lines: DataFrame) -> DataFrame:
 
     whole = F.array(F.struct(F.lit(-1).alias("at"), F.xxhash64("rest", "words").alias("left")))
     shorter = F.when(F.size("words") > 0, F.transform(F.sequence(F.lit(0), F.size("words") - 1), variant)).otherwise(F.array())
-    variants = parts.select("doc_id", "p.*").select("doc_id", "line", "rest", F.explode(F.concat(whole, shorter)).alias("v")).select("doc_id", "line", "rest", "v.*")
+    variants = parts.select("doc_id", "row", "p.*").select("doc_id", "row", "line", "rest", F.explode(F.concat(whole, shorter)).alias("v")).select("doc_id", "row", "line", "rest", "v.*")
 
     # a replaced word: both lines drop the same place; an added one: one line drops it, the other is whole
-    place, equal = F.struct("doc_id", "line"), Window.partitionBy("rest", "left")
+    place, equal = F.struct("doc_id", "row", "line"), Window.partitionBy("rest", "left")
     return (
         variants.withColumn("whole", F.min(F.when(F.col("at") < 0, place)).over(equal)).withColumn("short", F.min(F.when(F.col("at") >= 0, place)).over(equal))
         .withColumn("replaced", F.min(place).over(Window.partitionBy("rest", "left", "at")))
         .filter(F.when(F.col("at") < 0, F.col("short") < place).otherwise((F.col("replaced") < place) | F.coalesce(F.col("whole") < place, F.lit(False))))
-        .select("doc_id", "line")
+        .select("doc_id", "row", "line")
     )
 
 
 def _kept_lines(docs: DataFrame) -> DataFrame:
-    """id of each document that keeps lines with words, and for its lines, up to the last of these, whether it does."""
+    """doc_id and row of each document that keeps lines with words, and for its lines, up to the last of these, whether it does."""
     first = _first_lines(docs)
     near = _one_edit_copies(docs, first)
-    lines = first.select("doc_id", "line", F.lit(False).alias("near")).union(near.select("doc_id", "line", F.lit(True)))
-    kept = lines.groupBy(F.col("doc_id").alias("id")).agg(F.collect_set("line").alias("lines"), F.collect_set(F.when(F.col("near"), F.col("line"))).alias("near"))
-    kept = kept.select("id", F.array_sort(F.array_except("lines", "near")).alias("lines"))
+    lines = first.select("doc_id", "row", "line", F.lit(False).alias("near")).union(near.select("doc_id", "row", "line", F.lit(True)))
+    kept = lines.groupBy("row", "doc_id").agg(F.collect_set("line").alias("lines"), F.collect_set(F.when(F.col("near"), F.col("line"))).alias("near"))
+    kept = kept.select("row", "doc_id", F.array_sort(F.array_except("lines", "near")).alias("lines"))
 
     def up_to(line: Column, i: Column) -> Column:
         gap = line - F.when(i > 0, F.get("lines", i - 1)).otherwise(-1) - 1
         return F.concat(F.array_repeat(F.lit(False), gap), F.array(F.lit(True)))
 
-    return kept.select("id", F.flatten(F.transform("lines", up_to)).alias("keep"))
+    return kept.select("row", "doc_id", F.flatten(F.transform("lines", up_to)).alias("keep"))
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -113,10 +132,10 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     line feeds and are compared as words, so white space does not count; each copy of a line
     goes but the first by doc_id and place, whether or not that one goes for its likeness to
     a still earlier line. Lines without words stay. Documents that lose all their words go;
-    those without words before, null texts included, stay. Rows that share a doc_id, or have
-    none, count as one document: a line that one of them keeps may stay in the others."""
-    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
-    found = docs.select(row).join(_kept_lines(docs), F.col("row.doc_id").eqNullSafe(F.col("id")), "left")
-    left = F.array_join(F.filter(F.split("row.text", "\n"), lambda line, i: F.coalesce(F.get("keep", i), F.lit(False)) | ~line.rlike(WORD)), "\n")
-    kept = found.withColumn("left", left).filter(F.col("row.text").isNull() | F.col("left").rlike(WORD) | ~F.col("row.text").rlike(WORD))
-    return kept.select(*[F.col("left").alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns])
+    those without words before, null texts included, stay. Rows equal in all columns count as
+    one document; rows that share only a doc_id, or have none, are compared in a fixed order."""
+    text = docs.columns.index("text")
+    before, keep = F.col(f"c{text}"), lambda line, i: F.coalesce(F.get("keep", i), F.lit(False)) | ~line.rlike(WORD)
+    left = _join_rows(docs, _kept_lines(docs), "left").withColumn("left", F.array_join(F.filter(F.split(before, "\n"), keep), "\n"))
+    left = left.filter(before.isNull() | F.col("left").rlike(WORD) | ~before.rlike(WORD))
+    return left.select(*[F.col("left" if i == text else f"c{i}").alias(c) for i, c in enumerate(docs.columns)])
