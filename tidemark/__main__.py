@@ -79,7 +79,7 @@ def main(argv: list[str] | None = None) -> None:
         changes = streams.read_change_table(spark, args.changes)
         _print_counts(
             jobs.refresh_with_changes(
-                spark, _history(spark, args.history), changes, _areas(spark, args.areas), args.silver, args.gold, 0
+                spark, _history(spark, args.history), changes, _areas(spark, args.areas), args.silver, args.gold
             )
         )
     else:

@@ -183,14 +183,15 @@ def refresh_with_changes(
     document: DataFrame,
     silver_path: str,
     gold_root: str,
-    ingested_rows: int,
+    ingested_rows: int | None = None,
     calendar: PolicyCalendar = DEFAULT_CALENDAR,
 ) -> DataFrame:
     """Rebuild silver from the yearly rows plus the ingested change table, then the
-    gold tables; counts per stage, starting with the rows ingested by this run."""
+    gold tables; counts per stage, starting with the rows ingested by this run, if given."""
     silver_rows = upsert_silver_with_updates(history, changes, silver_path, calendar)
     gold = silver_to_gold(spark, silver_path, document, gold_root, calendar).collect()
-    rows = [("ingested", int(ingested_rows)), ("silver", silver_rows)]
+    rows = [] if ingested_rows is None else [("ingested", int(ingested_rows))]
+    rows.append(("silver", silver_rows))
     rows += [(r["table_name"], r["row_count"]) for r in gold]
     return spark.createDataFrame(rows, COUNT_SCHEMA)
 
