@@ -36,5 +36,23 @@ def test_finds_copies_edits_and_quotes(spark):
     assert len(lines) == 2
 
 
+def test_finds_near_copies_among_many_alike(spark):
+    """Made-up paragraphs from one template: each is like its own copy only, but all share much."""
+    rng = random.Random(3)
+
+    def words(n):
+        return [f"w{rng.randrange(10**6)}" for _ in range(n)]
+
+    template, texts = words(80), []
+    for _ in range(400):
+        first = template + words(20)
+        second = list(first)
+        second[-4] = second[-12] = "changed"
+        texts += [" ".join(first), " ".join(second)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    copies = {(r.doc_id, r.kept_doc_id) for r in repeated_passages(docs).collect() if r.end - r.start == len(texts[r.doc_id])}
+    assert len(copies & {(i + 1, i) for i in range(0, 800, 2)}) >= 390
+
+
 def test_empty_table(spark):
     assert repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -1,8 +1,8 @@
 """Repeated passages across documents: near-equal paragraphs, and longer quotes inside others.
 
 Paragraphs (lines) are compared by MinHash over their runs of five words: bands of hash
-values bring likely copies together, the exact Jaccard similarity decides, and each
-connected group keeps its earliest paragraph. A passage quoted inside an unlike paragraph
+values bring likely copies together, the exact Jaccard similarity of every two that meet
+decides, and each connected group keeps its earliest paragraph. A passage quoted inside an unlike paragraph
 is found by pieces: every text is also cut at words that its own content selects, so the
 same words are cut alike wherever they stand, and neighbouring repeated pieces that make
 up a long enough run are removed.
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
+from tidemark.llm.similarity_join import similarity_links
 from tidemark.llm.text_arrays import Texts, mix, shingles, text_blocks
 from tidemark.session import shared_dir
 
@@ -83,20 +84,35 @@ def _pieces(t: Texts, hasher: Callable, hashes: np.ndarray, starts: np.ndarray,
     return np.stack([owner, start - t.offsets[owner], end - t.offsets[owner], b - a, hasher(start, end).view(np.int64)])
 
 
-def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Place, digest and band keys of each paragraph; of equal ones in a task only the first has keys."""
+    seen: set[int] = set()
+    for batch in batches:
+        for t in text_blocks(batch.column("text")):
+            starts, ends, _ = t.words()
+            hasher = t.hasher()
+            (owner, start, end, _, digest), keys = _paragraphs(t, hasher, hasher(starts, ends), starts, ends)
+            new = np.zeros(len(digest), bool)
+            new[np.unique(digest, return_index=True)[1]] = True
+            new &= np.array([d not in seen for d in digest.tolist()], bool)
+            seen.update(digest[new].tolist())
+            offsets = np.concatenate([[0], np.cumsum(new * BANDS)]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(pa.array(owner + t.first)), pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32)), pa.array(digest),
+                 pa.ListArray.from_arrays(offsets, keys[:, new].T.ravel().view(np.int64))],
+                names=["doc_id", "start", "end", "digest", "regions"],
+            )
+
+
+def _cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for t in text_blocks(batch.column("text")):
             starts, ends, first = t.words()
             hasher = t.hasher()
-            hashes = hasher(starts, ends)
-            lines, keys = _paragraphs(t, hasher, hashes, starts, ends)
-            pieces = _pieces(t, hasher, hashes, starts, ends, first)
-            rows = np.concatenate([np.tile(lines, BANDS), pieces], axis=1)
-            whole = np.arange(rows.shape[1]) < BANDS * lines.shape[1]
-            key = np.concatenate([keys.ravel().view(np.int64), pieces[4]])
+            rows = _pieces(t, hasher, hasher(starts, ends), starts, ends, first)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(key), batch.column("doc_id").take(pa.array(rows[0] + t.first)), *(pa.array(x.astype(np.int32)) for x in rows[1:4]), pa.array(rows[4]), pa.array(whole)],
-                names=["key", "doc_id", "start", "end", "words", "digest", "whole"],
+                [batch.column("doc_id").take(pa.array(rows[0] + t.first)), *(pa.array(x.astype(np.int32)) for x in rows[1:4]), pa.array(rows[4])],
+                names=["doc_id", "start", "end", "words", "digest"],
             )
 
 
@@ -116,15 +132,41 @@ def _run_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(members, pa.binary())], names=["digest", "members"])
 
 
-def _overlap(a: pa.Array, b: pa.Array) -> pa.Array:
-    """Sizes of the intersection and union of sets given as sorted 64-bit values."""
-    shared, total = [], []
-    for x, y in zip(a, b):
-        x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-        at = np.searchsorted(x, y)
-        shared.append(int(np.count_nonzero(x[np.minimum(at, len(x) - 1)] == y)))
-        total.append(len(x) + len(y) - shared[-1])
-    return pa.StructArray.from_arrays([pa.array(shared, pa.int64()), pa.array(total, pa.int64())], names=["shared", "total"])
+def _copied_paragraphs(texts: DataFrame) -> DataFrame:
+    """doc_id, start, end and kept_doc_id of each paragraph that copies an earlier one."""
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    lines = texts.mapInArrow(_lines, f"doc_id {kind}, start int, end int, digest long, regions array<long>").checkpoint()
+    band = Window.partitionBy("region")
+    members = (
+        lines.select("digest", F.explode("regions").alias("region"))
+        .withColumn("low", F.min("digest").over(band)).withColumn("high", F.max("digest").over(band))
+        .filter("low <> high").select("region", "digest").distinct().checkpoint()
+    )
+    places = (
+        lines.groupBy("digest").agg(F.min(F.struct("doc_id", "start", "end")).alias("p")).join(members.select("digest").distinct(), "digest")
+        .groupBy("p.doc_id").agg(F.collect_list(F.struct("digest", "p.start", "p.end")).alias("wanted"))
+    )
+    sets = texts.join(places, "doc_id").mapInArrow(_run_sets, "digest long, members binary").checkpoint()
+    groups = connected_components(similarity_links(members, sets, THRESHOLD)).withColumnRenamed("node", "digest")
+    lines = lines.drop("regions").join(groups, "digest", "left").withColumn("group", F.coalesce("component", "digest"))
+    kept = lines.groupBy("group").agg(F.min(F.struct("doc_id", "start")).alias("kept"), F.count("*").alias("copies")).filter("copies > 1")
+    return lines.join(kept, "group").filter(F.struct("doc_id", "start") > F.col("kept")).select("doc_id", "start", "end", F.col("kept.doc_id").alias("kept_doc_id"))
+
+
+def _quotes(texts: DataFrame) -> DataFrame:
+    """doc_id, start, end and kept_doc_id of each run of repeated pieces."""
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    pieces = texts.mapInArrow(_cut_pieces, f"doc_id {kind}, start int, end int, words int, digest long")
+    same = Window.partitionBy("digest").orderBy("doc_id", "start")
+    copies = pieces.withColumn("kept_doc_id", F.first("doc_id").over(same)).withColumn("number", F.row_number().over(same)).filter("number > 1")
+    # repeated pieces that touch form one passage
+    place = Window.partitionBy("doc_id").orderBy("start", "end")
+    return (
+        copies.withColumn("new", (F.col("start") != F.lag("end", 1, -1).over(place)).cast("int"))
+        .withColumn("passage", F.sum("new").over(place)).groupBy("doc_id", "passage")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("kept_doc_id").alias("kept_doc_id"), F.sum("words").alias("words"))
+        .filter(F.col("words") >= MIN_WORDS).select("doc_id", "start", "end", "kept_doc_id")
+    )
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -134,43 +176,5 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     passages. Returns doc_id, start and end (bytes of the text in UTF-8), and kept_doc_id,
     the document that keeps its copy. The earliest copy, by doc_id and place, is not listed."""
     shared_dir(docs.sparkSession)
-    kind = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", "text")
-    key = Window.partitionBy("key")
-    order = key.orderBy("digest", "doc_id", "start")
-    met = (
-        texts.mapInArrow(_units, f"key long, doc_id {kind}, start int, end int, words int, digest long, whole boolean")
-        .withColumn("first", F.first("digest").over(order)).withColumn("last", F.lag("digest").over(order)).withColumn("next", F.lead("key").over(order))
-        .filter("last is not null or next is not null").drop("key", "next").distinct().checkpoint()
-    )
-    # in each band, every paragraph is compared with the first and with its neighbour
-    pairs = met.filter("whole and digest <> first").select(F.col("digest").alias("a"), F.col("first").alias("b"))
-    pairs = pairs.union(met.filter("whole and digest <> last").select("digest", "last")).distinct()
-    needed = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "digest")
-    places = (
-        met.filter("whole").groupBy("digest").agg(F.min(F.struct("doc_id", "start", "end")).alias("p")).join(needed, "digest")
-        .groupBy("p.doc_id").agg(F.collect_list(F.struct("digest", "p.start", "p.end")).alias("wanted"))
-    )
-    sets = texts.join(places, "doc_id").mapInArrow(_run_sets, "digest long, members binary")
-    overlap = F.arrow_udf(_overlap, "shared long, total long")
-    links = (
-        pairs.join(sets.select(F.col("digest").alias("a"), F.col("members").alias("x")), "a")
-        .join(sets.select(F.col("digest").alias("b"), F.col("members").alias("y")), "b")
-        .select("a", "b", overlap("x", "y").alias("o")).filter(F.col("o.shared") * 100 >= F.col("o.total") * THRESHOLD).select("a", "b")
-    )
-    groups = connected_components(links).withColumnRenamed("node", "digest")
-    units = met.select("doc_id", "start", "end", "words", "digest", "whole").distinct().join(groups, "digest", "left")
-    units = units.withColumn("group", F.coalesce("component", "digest"))
-    kept = units.groupBy("group", "whole").agg(F.min(F.struct("doc_id", "start")).alias("kept"))
-    copies = units.join(kept, ["group", "whole"]).filter(F.struct("doc_id", "start") > F.col("kept"))
-
-    # repeated pieces that touch form one passage
-    place = Window.partitionBy("doc_id").orderBy("start", "end")
-    quotes = (
-        copies.filter("not whole").withColumn("new", (F.col("start") != F.lag("end", 1, -1).over(place)).cast("int"))
-        .withColumn("passage", F.sum("new").over(place)).groupBy("doc_id", "passage")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("kept.doc_id").alias("kept_doc_id"), F.sum("words").alias("words"))
-        .filter(F.col("words") >= MIN_WORDS)
-    )
-    columns = ["doc_id", "start", "end", "kept_doc_id"]
-    return copies.filter("whole").withColumn("kept_doc_id", F.col("kept.doc_id")).select(columns).union(quotes.select(columns))
+    return _copied_paragraphs(texts).union(_quotes(texts))

@@ -134,11 +134,11 @@ def shared_members(sets: list[np.ndarray]) -> np.ndarray:
     return total.astype(np.int64)
 
 
-def _join_region(region: pd.DataFrame) -> pd.DataFrame:
+def _join_region(region: pd.DataFrame, threshold: int) -> pd.DataFrame:
     """The links of a region, less those between sets that others connect already."""
     sets = [np.frombuffer(m, np.uint64) for m in region["members"]]
     size, shared = np.array([len(s) for s in sets]), shared_members(sets)
-    linked = 100 * shared >= THRESHOLD * (size[:, None] + size - shared)
+    linked = 100 * shared >= threshold * (size[:, None] + size - shared)
     digests, left, links = region["digest"].to_numpy(), np.ones(len(sets), bool), []
     for start in range(len(sets)):
         todo = [start] if left[start] else []
@@ -151,7 +151,7 @@ def _join_region(region: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
-def similarity_links(members: DataFrame, sets: DataFrame) -> DataFrame:
+def similarity_links(members: DataFrame, sets: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     """Links (a, b) that connect all sets which chains of links within the threshold connect.
 
     members: region, digest. sets: digest, members."""
@@ -163,7 +163,7 @@ def similarity_links(members: DataFrame, sets: DataFrame) -> DataFrame:
     joined = joined.join(parts, "pivot").select(
         "digest", "pivot", F.explode(F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: F.struct(F.least(part, other).alias("low"), F.greatest(part, other).alias("high")))).alias("meet")
     )
-    return joined.join(sets, "digest").groupBy("pivot", "meet").applyInPandas(_join_region, "a long, b long")
+    return joined.join(sets, "digest").groupBy("pivot", "meet").applyInPandas(lambda region: _join_region(region, threshold), "a long, b long")
 
 
 def near_copies(docs: DataFrame) -> DataFrame:
