@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 
 from tidemark.llm.paragraph_dedup import repeated_passages, tune_bands
+from tidemark.llm.quotes import quotes
 
 
 def test_bands_reach_recall():
@@ -54,5 +55,48 @@ def test_finds_near_copies_among_many_alike(spark):
     assert len(copies & {(i + 1, i) for i in range(0, 800, 2)}) >= 390
 
 
+def test_finds_whole_quotes_of_any_length(spark):
+    """Made-up words: each second text quotes 20 to 60 words of the one before, inside a longer line."""
+    rng = random.Random(4)
+
+    def words(n):
+        return " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+
+    texts, expected = [], set()
+    for n in [*range(17, 61)] * 3:
+        quote, before = words(n), words(rng.randrange(5, 60))
+        texts += [f"{words(40)} {quote} {words(30)}", f"{before} {quote} {words(25)}"]
+        if n >= 20:
+            expected.add((len(texts) - 1, len(before) + 1, len(before) + 1 + len(quote), len(texts) - 2))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    assert {(r.doc_id, r.start, r.end, r.kept_doc_id) for r in repeated_passages(docs).collect()} == expected
+
+
+def test_quotes_match_direct_search(spark):
+    """Made-up texts of few passages, whole and in parts, so that many share parts of each other's quotes."""
+    rng = random.Random(6)
+    passages = [[f"w{rng.randrange(300)}" for _ in range(n)] for n in (8, 12, 19, 25, 40, 90)]
+    texts = []
+    for _ in range(150):
+        text = []
+        for p in rng.choices(passages, k=rng.randrange(1, 6)):
+            text += p[rng.randrange(len(p)) :] if rng.random() < 0.4 else p
+            text += [f"w{rng.randrange(300)}" for _ in range(rng.choice([0, 1, 15]))]
+        texts.append(text)
+    seen, expected = set(), set()
+    for i, text in enumerate(texts):
+        for s in range(len(text) - 19):
+            if (run := tuple(text[s : s + 20])) in seen:
+                expected |= {(i, s + j) for j in range(20)}
+            seen.add(run)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").repartition(4)
+    found = set()
+    for r in quotes(docs, 20).collect():
+        text = " ".join(texts[r.doc_id])
+        first = len(text[: r.start].split())
+        found |= {(r.doc_id, first + j) for j in range(len(text[r.start : r.end].split()))}
+    assert found == expected
+
+
 def test_empty_table(spark):
     assert repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -3,9 +3,7 @@
 Paragraphs (lines) are compared by MinHash over their runs of five words: bands of hash
 values bring likely copies together, the exact Jaccard similarity of every two that meet
 decides, and each connected group keeps its earliest paragraph. A passage quoted inside an unlike paragraph
-is found by pieces: every text is also cut at words that its own content selects, so the
-same words are cut alike wherever they stand, and neighbouring repeated pieces that make
-up a long enough run are removed.
+is found as a run of words that also starts earlier, up to its real ends.
 """
 
 from __future__ import annotations
@@ -19,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
+from tidemark.llm.quotes import quotes
 from tidemark.llm.similarity_join import similarity_links
 from tidemark.llm.text_arrays import Texts, mix, shingles, text_blocks
 from tidemark.session import shared_dir
@@ -30,8 +29,6 @@ THRESHOLD = 80
 RECALL = 0.99
 #: Fewest words of a passage that is removed.
 MIN_WORDS = 20
-#: A text is cut at a word if its hash is the smallest among so many words to either side.
-CUT_REACH = 6
 
 
 def tune_bands(threshold: float, recall: float, most_hashes: int = 32) -> tuple[int, int]:
@@ -49,14 +46,14 @@ _FACTORS = np.random.default_rng(5).integers(1, 1 << 63, BANDS * ROWS, dtype=np.
 
 
 def _paragraphs(t: Texts, hasher: Callable, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray):
-    """Text, byte range, words, digest and band keys of each paragraph of MIN_WORDS words or more."""
+    """Text, byte range, digest and band keys of each paragraph of MIN_WORDS words or more."""
     lines, _, first_line = t.lines()
     first = np.append(np.searchsorted(starts, lines), len(starts))
     runs, bounds = shingles(hashes, first, RUN_WORDS)
     words = np.diff(first)
     long = np.flatnonzero(words >= MIN_WORDS)
     if not len(long):
-        return np.zeros((5, 0), np.int64), np.zeros((BANDS, 0), np.uint64)
+        return np.zeros((4, 0), np.int64), np.zeros((BANDS, 0), np.uint64)
     edges = np.stack([bounds[long], bounds[long + 1]], 1).ravel()
     runs = np.append(runs, np.uint64(0))  # the last range may end at the end
     keys = []
@@ -67,21 +64,7 @@ def _paragraphs(t: Texts, hasher: Callable, hashes: np.ndarray, starts: np.ndarr
         keys.append(key)
     owner = np.repeat(np.arange(len(t)), np.diff(first_line))[long]
     start, end = starts[first[long]], ends[first[long + 1] - 1]
-    return np.stack([owner, start - t.offsets[owner], end - t.offsets[owner], words[long], hasher(start, end).view(np.int64)]), np.stack(keys)
-
-
-def _pieces(t: Texts, hasher: Callable, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, first: np.ndarray):
-    """Text, byte range, words and digest of each piece between two cuts."""
-    width = 2 * CUT_REACH + 1
-    if len(hashes) < width:
-        return np.zeros((5, 0), np.int64)
-    windows = np.lib.stride_tricks.sliding_window_view(hashes, width)
-    cuts = np.flatnonzero(windows.min(axis=1) == hashes[CUT_REACH : len(hashes) - CUT_REACH]) + CUT_REACH
-    owner = np.searchsorted(first, cuts, "right") - 1
-    same = owner[1:] == owner[:-1]
-    a, b, owner = cuts[:-1][same], cuts[1:][same], owner[:-1][same]
-    start, end = starts[a], starts[b]
-    return np.stack([owner, start - t.offsets[owner], end - t.offsets[owner], b - a, hasher(start, end).view(np.int64)])
+    return np.stack([owner, start - t.offsets[owner], end - t.offsets[owner], hasher(start, end).view(np.int64)]), np.stack(keys)
 
 
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,7 +74,7 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for t in text_blocks(batch.column("text")):
             starts, ends, _ = t.words()
             hasher = t.hasher()
-            (owner, start, end, _, digest), keys = _paragraphs(t, hasher, hasher(starts, ends), starts, ends)
+            (owner, start, end, digest), keys = _paragraphs(t, hasher, hasher(starts, ends), starts, ends)
             new = np.zeros(len(digest), bool)
             new[np.unique(digest, return_index=True)[1]] = True
             new &= np.array([d not in seen for d in digest.tolist()], bool)
@@ -104,18 +87,6 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for t in text_blocks(batch.column("text")):
-            starts, ends, first = t.words()
-            hasher = t.hasher()
-            rows = _pieces(t, hasher, hasher(starts, ends), starts, ends, first)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(rows[0] + t.first)), *(pa.array(x.astype(np.int32)) for x in rows[1:4]), pa.array(rows[4])],
-                names=["doc_id", "start", "end", "words", "digest"],
-            )
-
-
 def _run_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """digest and members (sorted hashes of word runs) of each listed passage."""
     for batch in batches:
@@ -153,28 +124,14 @@ def _copied_paragraphs(texts: DataFrame) -> DataFrame:
     return lines.join(kept, "group").filter(F.struct("doc_id", "start") > F.col("kept")).select("doc_id", "start", "end", F.col("kept.doc_id").alias("kept_doc_id"))
 
 
-def _quotes(texts: DataFrame) -> DataFrame:
-    """doc_id, start, end and kept_doc_id of each run of repeated pieces."""
-    kind = texts.schema["doc_id"].dataType.simpleString()
-    pieces = texts.mapInArrow(_cut_pieces, f"doc_id {kind}, start int, end int, words int, digest long")
-    same = Window.partitionBy("digest").orderBy("doc_id", "start")
-    copies = pieces.withColumn("kept_doc_id", F.first("doc_id").over(same)).withColumn("number", F.row_number().over(same)).filter("number > 1")
-    # repeated pieces that touch form one passage
-    place = Window.partitionBy("doc_id").orderBy("start", "end")
-    return (
-        copies.withColumn("new", (F.col("start") != F.lag("end", 1, -1).over(place)).cast("int"))
-        .withColumn("passage", F.sum("new").over(place)).groupBy("doc_id", "passage")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("kept_doc_id").alias("kept_doc_id"), F.sum("words").alias("words"))
-        .filter(F.col("words") >= MIN_WORDS).select("doc_id", "start", "end", "kept_doc_id")
-    )
-
-
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """The passages of MIN_WORDS words or more that copy an earlier one.
 
     docs: doc_id (distinct), text; other columns are ignored; null and empty texts have no
     passages. Returns doc_id, start and end (bytes of the text in UTF-8), and kept_doc_id,
-    the document that keeps its copy. The earliest copy, by doc_id and place, is not listed."""
+    the document that keeps its copy. The earliest copy, by doc_id and place, is not listed.
+    A quote inside a copied paragraph can be listed besides the paragraph."""
     shared_dir(docs.sparkSession)
     texts = docs.select("doc_id", "text")
-    return _copied_paragraphs(texts).union(_quotes(texts))
+    found = _copied_paragraphs(texts).union(quotes(texts, MIN_WORDS))
+    return found.groupBy("doc_id", "start", "end").agg(F.min("kept_doc_id").alias("kept_doc_id"))

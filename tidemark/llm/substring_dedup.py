@@ -29,7 +29,7 @@ SEED = 32
 REACH = LENGTH - SEED
 
 
-def _least_in_window(values: np.ndarray, width: int) -> np.ndarray:
+def least_in_window(values: np.ndarray, width: int) -> np.ndarray:
     """For each run of `width` values the position of the smallest, the first if several are."""
     n = len(values) - width + 1
     place = (mix(values) >> np.uint64(20)) << np.uint64(20)  # room for the place, so that one minimum gives both
@@ -55,7 +55,7 @@ def sampled_suffixes(t: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
         return none, none, none, none
     hashes = t.hasher()
     at = np.arange(len(t.data) - SEED + 1)
-    starts = _least_in_window(hashes(at, at + SEED), REACH + 1)
+    starts = least_in_window(hashes(at, at + SEED), REACH + 1)
     # strings that cross the end of a text do not count
     first = np.arange(len(starts))
     owner = owner_of(t.offsets, first)

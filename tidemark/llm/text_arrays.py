@@ -50,6 +50,15 @@ def _power_tables(n: int) -> list[np.ndarray]:
     return _powers
 
 
+def range_hasher(values: np.ndarray):
+    """A function from arrays of starts and ends to the hashes of those ranges of 64-bit values."""
+    n = len(values)
+    up, down = _power_tables(n + 1)
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum(values * up[:n], out=sums[1:])
+    return lambda starts, ends: mix((sums[ends] - sums[starts]) * down[starts])
+
+
 class Texts:
     """Some texts as one byte array; text i is data[offsets[i]:offsets[i + 1]]."""
 
@@ -63,11 +72,7 @@ class Texts:
         """A function from arrays of starts and ends to the hashes of those byte ranges.
 
         lower: A-Z count as a-z."""
-        n = len(self.data)
-        up, down = _power_tables(n + 1)
-        sums = np.zeros(n + 1, np.uint64)
-        np.cumsum((_LOWER if lower else _EXACT)[self.data] * up[:n], out=sums[1:])
-        return lambda starts, ends: mix((sums[ends] - sums[starts]) * down[starts])
+        return range_hasher((_LOWER if lower else _EXACT)[self.data])
 
     def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Starts and ends of all words, and for each text the index of its first word."""
