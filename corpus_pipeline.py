@@ -26,8 +26,10 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest doc_id of each group of near copies."""
-    return similarity_join.first_of_each_group(docs)
+    """The document with the smallest doc_id of each group of near copies.
+
+    Near copies share 80 % of their runs of five words."""
+    return similarity_join.first_of_each_group(docs, run_words=5, threshold=80)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -99,3 +99,10 @@ def test_pipeline_runs(spark, data_root):
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, folder).columns == docs.columns
+
+
+def test_near_copies_stage_drops_longer_copies(spark):
+    """Made-up words: the second text is the first with 15 % more words at its end."""
+    words = [f"w{i * 7919 % 10007}" for i in range(345)]
+    docs = spark.createDataFrame([(1, " ".join(words[:300])), (2, " ".join(words)), (3, " ".join(words[::-1]))], "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.keep_one_of_near_copies(spark, docs, "").collect()} == {1, 3}

@@ -8,19 +8,19 @@ import pytest
 from tidemark.llm.similarity_join import first_of_each_group, near_copies
 
 
-def runs(text):
+def runs(text, k=3):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-    return {tuple(words[i : i + 3]) for i in range(max(len(words) - 2, min(len(words), 1)))}
+    return {tuple(words[i : i + k]) for i in range(max(len(words) - k + 1, min(len(words), 1)))}
 
 
-def brute_force(rows):
-    sets, low = {i: runs(t) for i, t in rows}, {i: i for i, _ in rows}
+def brute_force(rows, k=3, threshold=90):
+    sets, low = {i: runs(t, k) for i, t in rows}, {i: i for i, _ in rows}
     changed = True
     while changed:
         changed = False
         for a in sets:
             for b in sets:
-                if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b]) and low[a] != low[b]:
+                if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b]) and low[a] != low[b]:
                     low[a] = low[b] = min(low[a], low[b])
                     changed = True
     return {i: (len(sets[i]), low[i]) for i in sets}
@@ -54,5 +54,11 @@ def test_groups_match_all_pairs(spark, texts):
     assert {r.doc_id for r in kept.collect()} == {i for i, (_, low) in got.items() if i == low}
 
 
+def test_other_run_length_and_threshold(spark, texts):
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_copies(docs, run_words=5, threshold=80).collect()}
+    assert got == brute_force(texts, 5, 80)
+
+
 def test_empty_table(spark):
     assert near_copies(spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -90,14 +90,14 @@ def region_keys(members: np.ndarray, threshold: int = THRESHOLD) -> np.ndarray:
     return np.concatenate(keys)
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _signatures(batches: Iterator[pa.RecordBatch], run_words: int, threshold: int) -> Iterator[pa.RecordBatch]:
     """doc_id, set size, digest and regions; of equal sets in one task only the first has regions."""
     seen: set[int] = set()
     for batch in batches:
         sizes, digests, keys = [], [], []
-        for members in word_run_sets(batch.column("text")):
+        for members in word_run_sets(batch.column("text"), run_words):
             name = digest(members)
-            keys.append(region_keys(members).view(np.int64) if name not in seen else np.zeros(0, np.int64))
+            keys.append(region_keys(members, threshold).view(np.int64) if name not in seen else np.zeros(0, np.int64))
             seen.add(name)
             sizes.append(len(members))
             digests.append(name)
@@ -108,10 +108,10 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sets(batches: Iterator[pa.RecordBatch], run_words: int) -> Iterator[pa.RecordBatch]:
     """digest and members of the texts whose set has the digest that the row names."""
     for batch in batches:
-        found = [(d, m.tobytes()) for d, m in zip(batch.column("digest").to_pylist(), word_run_sets(batch.column("text"))) if digest(m) == d]
+        found = [(d, m.tobytes()) for d, m in zip(batch.column("digest").to_pylist(), word_run_sets(batch.column("text"), run_words)) if digest(m) == d]
         yield pa.RecordBatch.from_arrays([pa.array([d for d, _ in found], pa.int64()), pa.array([m for _, m in found], pa.binary())], names=["digest", "members"])
 
 
@@ -166,14 +166,15 @@ def similarity_links(members: DataFrame, sets: DataFrame, threshold: int = THRES
     return joined.join(sets, "digest").groupBy("pivot", "meet").applyInPandas(lambda region: _join_region(region, threshold), "a long, b long")
 
 
-def near_copies(docs: DataFrame) -> DataFrame:
+def near_copies(docs: DataFrame, run_words: int = RUN_WORDS, threshold: int = THRESHOLD) -> DataFrame:
     """The group of each document among those linked by similar texts.
 
-    docs: doc_id, text; other columns are ignored. Returns for every row doc_id, n_shingles
-    (distinct runs of three words) and component_id, the smallest doc_id of its group.
+    Texts are similar if `threshold` percent of their runs of `run_words` words are shared. docs: doc_id,
+    text; other columns are ignored. Returns for every row doc_id, n_shingles (distinct runs
+    of words) and component_id, the smallest doc_id of its group.
     Texts without words, and rows without doc_id, are in no group but their own."""
     shared_dir(docs.sparkSession)
-    signed = docs.select("doc_id", "text").mapInArrow(_signatures, "doc_id long, size long, digest long, regions array<long>").checkpoint()
+    signed = docs.select("doc_id", "text").mapInArrow(lambda b: _signatures(b, run_words, threshold), "doc_id long, size long, digest long, regions array<long>").checkpoint()
     key = Window.partitionBy("region")
     members = (
         signed.select("digest", F.explode("regions").alias("region"))
@@ -181,8 +182,8 @@ def near_copies(docs: DataFrame) -> DataFrame:
         .filter("low <> high").select("region", "digest").distinct().checkpoint()
     )
     wanted = signed.groupBy("digest").agg(F.min("doc_id").alias("doc_id")).join(members.select("digest").distinct(), "digest")
-    sets = docs.select("doc_id", "text").join(wanted, "doc_id").mapInArrow(_sets, "digest long, members binary").dropDuplicates(["digest"]).checkpoint()
-    groups = connected_components(similarity_links(members, sets))
+    sets = docs.select("doc_id", "text").join(wanted, "doc_id").mapInArrow(lambda b: _sets(b, run_words), "digest long, members binary").dropDuplicates(["digest"]).checkpoint()
+    groups = connected_components(similarity_links(members, sets, threshold))
     named = signed.select("doc_id", "size", "digest").join(groups.withColumnRenamed("node", "digest"), "digest", "left")
     named = named.withColumn("component", F.coalesce("component", "digest"))
     first = named.filter("size > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
@@ -192,7 +193,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     )
 
 
-def first_of_each_group(docs: DataFrame) -> DataFrame:
+def first_of_each_group(docs: DataFrame, run_words: int = RUN_WORDS, threshold: int = THRESHOLD) -> DataFrame:
     """The rows of docs whose doc_id is the smallest of their group, with all their columns."""
-    kept = near_copies(docs).filter("doc_id = component_id").select("doc_id").distinct()
+    kept = near_copies(docs, run_words, threshold).filter("doc_id = component_id").select("doc_id").distinct()
     return docs.join(kept, "doc_id", "left_semi")
