@@ -3,6 +3,7 @@ from __future__ import annotations
 import hashlib
 import random
 
+from tidemark.llm import substring_dedup
 from tidemark.llm.substring_dedup import LENGTH, removal_report
 
 
@@ -50,5 +51,27 @@ def test_matches_direct_search(spark):
     assert got == brute_force(rows)
 
 
+def test_common_phrases_do_not_meet_in_one_task(spark, monkeypatch):
+    """Made-up texts: a phrase stands in all of them, each time in other surroundings or one of a few."""
+    rng = random.Random(12)
+
+    def some(n):
+        return "".join(rng.choice("abcdefghij ") for _ in range(n))
+
+    phrase, ends = some(60), [some(50) for _ in range(20)]
+    rows = [(i, some(150) + phrase + (rng.choice(ends) if i % 3 else "") + some(150)) for i in range(600)]
+    compare = substring_dedup._repeated_strings
+
+    def bounded(group):
+        assert group["seed"].value_counts().max() <= 50
+        return compare(group)
+
+    monkeypatch.setattr(substring_dedup, "COMMON", 50)
+    monkeypatch.setattr(substring_dedup, "_repeated_strings", bounded)
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in removal_report(docs).collect()}
+    assert got == brute_force(rows)
+
+
 def test_empty_table(spark):
     assert removal_report(spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -27,6 +27,10 @@ LENGTH = 100
 SEED = 32
 #: How far strings of LENGTH bytes that hold a seed reach beyond it.
 REACH = LENGTH - SEED
+#: Seeds that occur more often are common: their strings are compared as rows, not in one task.
+COMMON = 4096
+#: Surroundings of other seeds that one task compares at a time, on average.
+GROUP_ROWS = 16_384
 
 
 def least_in_window(values: np.ndarray, width: int) -> np.ndarray:
@@ -90,35 +94,47 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             t = text[i].as_buffer()
             around.append(bytes(t[max(p - REACH, 0) : p + LENGTH]))
         yield pa.RecordBatch.from_arrays(
-            [edges.field("seed"), batch.column("doc_id").take(pa.array(docs)), edges.field("place"), pa.array(around, pa.binary())],
-            names=["seed", "doc_id", "place", "around"],
+            [edges.field("seed"), edges.field("common"), batch.column("doc_id").take(pa.array(docs)), edges.field("place"), pa.array(around, pa.binary())],
+            names=["seed", "common", "doc_id", "place", "around"],
         )
 
 
-def _repeated_strings(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The ranges around each seed that earlier seeds of the same hash have around them too.
-
-    A task gets all rows of its seeds: about 200 bytes for each edge of a repeated passage."""
-    rows = pd.concat(list(parts) or [pd.DataFrame()], ignore_index=True)
-    if not len(rows):
-        return
-    rows = rows.sort_values(["doc_id", "place"], kind="stable").reset_index(drop=True)
-    lengths = rows["around"].map(len).to_numpy()
+def _strings(seed: np.ndarray, place: np.ndarray, around: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each distance before the seed: the rows with a string from there, its start in the text and its hash."""
+    lengths = np.array([len(a) for a in around], np.int64)
     offsets = np.concatenate([[0], np.cumsum(lengths)])
-    place, seed = rows["place"].to_numpy(np.int64), rows["seed"].to_numpy(np.int64).view(np.uint64)
     before = np.minimum(place, REACH)
-    hashes = Texts(np.frombuffer(b"".join(rows["around"]), np.uint8), offsets).hasher()
-    low, high = np.full(len(rows), 1 << 40), np.full(len(rows), -1)
+    hashes = Texts(np.frombuffer(b"".join(around), np.uint8), offsets).hasher()
     for back in range(REACH + 1):
         there = np.flatnonzero((before >= back) & (lengths >= before - back + LENGTH))
         start = offsets[there] + before[there] - back
-        keys = mix(hashes(start, start + LENGTH) + seed[there])
+        yield there, place[there] - back, mix(hashes(start, start + LENGTH) + seed.view(np.uint64)[there])
+
+
+def _repeated_strings(rows: pd.DataFrame) -> pd.DataFrame:
+    """The ranges around each seed that earlier seeds of the same hash have around them too."""
+    rows = rows.sort_values(["doc_id", "place"], kind="stable").reset_index(drop=True)
+    low, high = np.full(len(rows), 1 << 40), np.full(len(rows), -1)
+    for there, start, keys in _strings(rows["seed"].to_numpy(np.int64), rows["place"].to_numpy(np.int64), rows["around"].tolist()):
         _, first, which = np.unique(keys, return_index=True, return_inverse=True)
-        again = there[first[which] != np.arange(len(there))]
-        low[again] = np.minimum(low[again], place[again] - back)
-        high[again] = np.maximum(high[again], place[again] - back + LENGTH)
+        again = first[which] != np.arange(len(there))
+        there, start = there[again], start[again]
+        low[there] = np.minimum(low[there], start)
+        high[there] = np.maximum(high[there], start + LENGTH)
     hit = high >= 0
-    yield pd.DataFrame({"doc_id": rows["doc_id"][hit], "start": low[hit], "end": high[hit]})
+    return pd.DataFrame({"doc_id": rows["doc_id"][hit], "start": low[hit], "end": high[hit]})
+
+
+def _string_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hash, document and start of every string around each seed."""
+    for batch in batches:
+        if not len(batch):
+            continue
+        found = _strings(batch.column("seed").to_numpy(), batch.column("place").to_numpy().astype(np.int64), batch.column("around").to_pylist())
+        there, start, keys = (np.concatenate(x) for x in zip(*found))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(keys.view(np.int64)), batch.column("doc_id").take(pa.array(there)), pa.array(start)], names=["string", "doc_id", "start"]
+        )
 
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,15 +169,26 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     sample = sample.select(
         "*", F.lag("context").over(order).eqNullSafe(F.col("context")).alias("again"),
         (F.min("context").over(group) != F.max("context").over(group)).alias("varied"),
+        (F.count("*").over(group) > COMMON).alias("common"),
     ).filter("again or varied")
     # one row for each document, with both kinds, so that the sample is computed once
     found = sample.groupBy("doc_id").agg(
         F.collect_list(F.when(F.col("again"), F.struct(F.greatest(F.col("place") - REACH, F.lit(0)).cast("long").alias("start"), (F.col("place") + LENGTH).cast("long").alias("end")))).alias("ranges"),
-        F.collect_list(F.when(~F.col("again"), F.struct("seed", "place"))).alias("edges"),
+        F.collect_list(F.when(~F.col("again"), F.struct("seed", "place", "common"))).alias("edges"),
     ).checkpoint()
-    contexts = texts.join(found.filter(F.size("edges") > 0).select("doc_id", "edges"), "doc_id").mapInArrow(_contexts, f"seed long, doc_id {kind}, place int, around binary")
-    single = contexts.repartition("seed").mapInPandas(_repeated_strings, f"doc_id {kind}, start long, end long")
-    return found.select("doc_id", F.explode("ranges").alias("r")).select("doc_id", "r.*").union(single)
+    contexts = texts.join(found.filter(F.size("edges") > 0).select("doc_id", "edges"), "doc_id").mapInArrow(
+        _contexts, f"seed long, common boolean, doc_id {kind}, place int, around binary"
+    )
+    groups = (found.agg(F.sum(F.size("edges"))).first()[0] or 0) // GROUP_ROWS + 1
+    rare = (
+        contexts.filter("not common").groupBy(F.pmod(F.xxhash64("seed"), F.lit(groups)).alias("part"))
+        .applyInPandas(_repeated_strings, f"doc_id {kind}, start long, end long")
+    )
+    # the earliest of each string is found before the rows are dealt out
+    strings = contexts.filter("common").mapInArrow(_string_rows, f"string long, doc_id {kind}, start long").checkpoint()
+    earliest = strings.groupBy("string").agg(F.min(F.struct("doc_id", "start")).alias("kept"), F.count("*").alias("copies")).filter("copies > 1")
+    often = strings.join(earliest, "string").filter(F.struct("doc_id", "start") > F.col("kept")).select("doc_id", "start", (F.col("start") + LENGTH).alias("end"))
+    return found.select("doc_id", F.explode("ranges").alias("r")).select("doc_id", "r.*").union(rare).union(often)
 
 
 def remove_repeated(docs: DataFrame) -> DataFrame:
