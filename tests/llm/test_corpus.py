@@ -106,3 +106,15 @@ def test_near_copies_stage_drops_longer_copies(spark):
     words = [f"w{i * 7919 % 10007}" for i in range(345)]
     docs = spark.createDataFrame([(1, " ".join(words[:300])), (2, " ".join(words)), (3, " ".join(words[::-1]))], "doc_id long, text string")
     assert {r.doc_id for r in corpus_pipeline.keep_one_of_near_copies(spark, docs, "").collect()} == {1, 3}
+
+
+def test_rows_without_doc_id_stay(spark):
+    """Made-up words; the ids are too large for floats."""
+    big = 1 << 60
+    rows = [(i, " ".join(f"w{(j + 1) * (n + 7) * 7919 % 100_003}" for j in range(30 + n)), "s") for n, i in enumerate([None, big + 1, None, big + 3, big + 5])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert sorted(r.text for r in corpus_pipeline.keep_one_of_near_copies(spark, docs, "").collect()) == sorted(t for _, t, _ in rows)
+    copies = {(r.doc_id, r.size): r.copies for r in mixing.mix_sources(docs).collect()}
+    mixed = Counter((r.doc_id, len(r.text.split())) for r in corpus_pipeline.mix_sources(spark, docs, "").collect())
+    assert mixed == Counter(copies) and sum(n for (i, _), n in mixed.items() if i is None) > 0
+    assert Counter(r.doc_id for r in packing.pack(docs).collect()) == Counter(i for i, *_ in rows)

@@ -142,8 +142,14 @@ def mixed_words(docs: DataFrame) -> DataFrame:
 def repeat_documents(docs: DataFrame) -> DataFrame:
     """The rows of docs as often as the mix takes them, with all their columns.
 
-    Rows that share a doc_id are all taken as often as the one that is taken most."""
-    taken = mix_sources(docs).groupBy("doc_id").agg(F.max("copies").alias("copies")).filter("copies > 0")
+    Rows that share a doc_id are all taken as often as the one that is taken most. Rows
+    without doc_id are told apart by source and size."""
+
+    def key(doc_id: Column, source: Column, size: Column) -> Column:
+        return F.struct(doc_id.alias("doc_id"), F.when(doc_id.isNull(), source).alias("source"), F.when(doc_id.isNull(), size).alias("size"))
+
+    taken = mix_sources(docs).groupBy(key(F.col("doc_id"), F.col("source"), F.col("size")).alias("key")).agg(F.max("copies").alias("copies")).filter("copies > 0")
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
-    repeated = docs.select(row).join(taken, F.col("row.doc_id") == F.col("doc_id")).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    keyed = docs.select(row, key(F.col("doc_id"), F.col("source"), word_count(F.col("text"))).alias("row_key"))
+    repeated = keyed.join(taken, F.col("row_key").eqNullSafe(F.col("key"))).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
     return repeated.select(*[F.col(f"row.`{c}`") for c in docs.columns])

@@ -107,7 +107,7 @@ def pack_shard(docs: pd.DataFrame, capacity: int) -> pd.DataFrame:
     out = pd.concat([whole, last], ignore_index=True)
     out["place"] = out.groupby("bin").cumcount().astype("int32")
     out["room"] = out.groupby("bin")["room"].transform("min")
-    out["shard"], out["doc_id"] = docs["shard"].iloc[0], docs["doc_id"].to_numpy()[out["row"]]
+    out["shard"], out["doc_id"] = docs["shard"].iloc[0], docs["doc_id"].array[out["row"].to_numpy()]
     return out[["shard", "bin", "place", "doc_id", "start", "length", "room"]]
 
 
@@ -121,14 +121,16 @@ def pack(docs: DataFrame, size: Column | None = None, capacity: int = CAPACITY)
     no piece; a null source is a source; repeated rows are placed as often as they occur."""
     shards = max(1, round(docs.count() / SHARD_ROWS))
     rows = docs.select(
-        F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)).alias("shard"), "doc_id",
+        F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)).alias("shard"),
+        # a null would turn the other ids of its batch into floats
+        F.coalesce("doc_id", F.lit(0)).alias("doc_id"), F.col("doc_id").isNull().alias("unnamed"),
         (word_count(F.col("text")) if size is None else size).cast("long").alias("size"),
         F.col("source").cast("string").alias("source"), F.xxhash64("text").alias("digest"),
     ).filter("size > 0")
 
     def packed(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # a task has whole shards, each a bounded number of small rows
-        rows = pd.concat(list(parts) or [pd.DataFrame()])
+        rows = pd.concat([p.assign(doc_id=p["doc_id"].astype("Int64").mask(p["unnamed"])) for p in parts] or [pd.DataFrame()])
         for _, shard in rows.groupby("shard") if len(rows) else []:
             yield pack_shard(shard, capacity)
 

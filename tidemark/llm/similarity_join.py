@@ -194,6 +194,9 @@ def near_copies(docs: DataFrame, run_words: int = RUN_WORDS, threshold: int = TH
 
 
 def first_of_each_group(docs: DataFrame, run_words: int = RUN_WORDS, threshold: int = THRESHOLD) -> DataFrame:
-    """The rows of docs whose doc_id is the smallest of their group, with all their columns."""
-    kept = near_copies(docs, run_words, threshold).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """The rows of docs whose doc_id is the smallest of their group, with all their columns.
+
+    Rows without doc_id are groups of their own and stay."""
+    first = F.bool_or(F.col("doc_id") == F.col("component_id"))
+    copies = near_copies(docs, run_words, threshold).groupBy("doc_id").agg(first.alias("first")).filter("not first")
+    return docs.join(copies, "doc_id", "left_anti")
