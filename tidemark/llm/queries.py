@@ -1,7 +1,8 @@
 """The corpus operators applied to the whole tables of a folder, with production parameters.
 
-Each function takes a session and the folder that holds documents.parquet, labels.parquet
-and embeddings.parquet, and returns one row for each document, piece or neighbour.
+Each function takes a session and the folder that holds documents.parquet, labels.parquet,
+embeddings.parquet and pages.parquet, and returns one row for each document, piece,
+neighbour or page.
 """
 
 from __future__ import annotations
@@ -11,9 +12,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import line_dedup, mixing, neighbours, packing, paragraph_dedup, quality, secret_scan, similarity_join, substring_dedup, token_files
+from tidemark.llm import line_dedup, mixing, neighbours, packing, paragraph_dedup, quality, secret_scan, similarity_join, substring_dedup, token_files, url_filter
 from tidemark.sources.tables import read_table
 
+#: Hosts and paths whose pages a crawl takes or leaves; the longest that fits a url decides.
+URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
+
 
 def find_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """The byte ranges of passages that copy an earlier one, and the document that keeps its copy."""
@@ -65,3 +69,9 @@ def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
 def find_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors found for every twentieth vector."""
     return neighbours.nearest_neighbours(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def filter_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """The rule that fits each page's url, and whether the page is allowed or blocked."""
+    listed = [*URL_RULES.items(), *((word, "block") for word in url_filter.BLOCKED_WORDS)]
+    return url_filter.judge_urls(read_table(spark, folder, "pages"), spark.createDataFrame(listed, "key string, verdict string"))
