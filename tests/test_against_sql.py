@@ -54,9 +54,13 @@ def check(spark, folder: str, name: str) -> None:
     assert got == want, (list((got - want).items())[:3], list((want - got).items())[:3])
 
 
-def test_every_query_has_reference_sql_or_is_approximate():
+# These are compared with direct solutions of their own.
+NO_SQL = {"approx_price_by_district_period", "tier_period_effect", "repeat_sales_index", "sale_version_history", "completed_monthly_volumes", "matched_area_uplift"}
+
+
+def test_every_query_has_reference_sql_or_a_direct_solution():
     funcs = {n for n in dir(queries) if callable(getattr(queries, n)) and getattr(getattr(queries, n), "__module__", "") == queries.__name__}
-    assert funcs - HELPERS - {n.lower() for n in NAMES} == {"approx_price_by_district_period"}
+    assert funcs - HELPERS - {n.lower() for n in NAMES} == NO_SQL
 
 
 @pytest.mark.parametrize("name", NAMES)

@@ -1,11 +1,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from collections import Counter
 
 from tests.conftest import feed_row
 from tidemark.operators import updates
 from tidemark.schemas import MONTHLY_SCHEMA
+from tidemark.sources.drops import read_monthly_drop_files
 from tidemark.streaming import drops as streams
 
 
@@ -84,3 +86,35 @@ def test_refresh_with_changes_end_to_end(spark, scratch, feed, document):
     assert {k: v for k, v in runs[0].items() if k != "ingested"} == {k: v for k, v in runs[1].items() if k != "ingested"}
     silver = {r["transaction_id"]: r["price"] for r in sinks.read_silver(spark, f"{scratch}/silver").collect()}
     assert silver == {"{A}": 150, "{B}": 200, "{C}": 300}
+
+
+def _file(folder: str, name: str, lines: list[str]) -> None:
+    os.makedirs(folder, exist_ok=True)
+    with open(f"{folder}/{name}", "w", encoding="utf-8") as f:
+        f.write("\n".join(lines) + "\n")
+
+
+def test_csv_drops_are_taken_once_with_their_month_and_landing_time(spark, tmp_path):
+    """Made-up lines: whole, with an odd price, short, and with a quote and an empty field."""
+    whole = ",".join(f'"{v}"' for v in ["{A}", 100, "2024-01-05 00:00", "Z0 1AB", "D", "N", "F", "1", "", 'THE ""OLD"" ROAD', "", "T", "D", "C", "A", "A"])
+    args = (str(tmp_path / "monthly"), str(tmp_path / "changes"), str(tmp_path / "checkpoint"))
+    _file(f"{args[0]}/2024-01", "part-1.csv", [whole, whole])
+    os.utime(f"{args[0]}/2024-01/part-1.csv", (1_700_000_000, 1_700_000_000))
+    assert streams.ingest_csv_drops(spark, *args) == 2
+    _file(f"{args[0]}/2024-01", "part-2.csv", ['"{B}","a lot","soon"'])
+    _file(f"{args[0]}/2024-02", "part-1.csv", [whole.replace("{A}", "{C}")])
+    assert streams.ingest_csv_drops(spark, *args) == 2
+    assert streams.ingest_csv_drops(spark, *args) == 0
+    table = streams.read_change_table(spark, args[1])
+    rows = sorted(table.collect(), key=lambda r: r.transaction_id)
+    assert [(r.transaction_id, r.price, r.transfer_date, r.saon, r.street, r.drop_month) for r in rows] == [
+        ("{A}", 100, "2024-01-05 00:00", None, 'THE "OLD" ROAD', "2024-01"),
+        ("{A}", 100, "2024-01-05 00:00", None, 'THE "OLD" ROAD', "2024-01"),
+        ("{B}", None, "soon", None, None, "2024-01"),
+        ("{C}", 100, "2024-01-05 00:00", None, 'THE "OLD" ROAD', "2024-02"),
+    ]
+    assert rows[0].landed_at == dt.datetime.fromtimestamp(1_700_000_000)
+    batch = read_monthly_drop_files(spark, args[0])
+    assert batch.schema.names == table.schema.names and Counter(map(tuple, batch.collect())) == Counter(map(tuple, rows))
+    assert [r.transaction_id for r in read_monthly_drop_files(spark, args[0], ["2024-02"]).collect()] == ["{C}"]
+    assert read_monthly_drop_files(spark, args[0], []).count() == 0

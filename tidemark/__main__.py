@@ -1,13 +1,14 @@
 """Command line: run the jobs under spark-submit or python -m tidemark.
 
     python -m tidemark refresh --history H --areas A --silver S --gold G
-    python -m tidemark ingest --landing L --changes C --checkpoint K
+    python -m tidemark ingest --landing L --changes C --checkpoint K [--format parquet]
     python -m tidemark refresh-with-changes --history H --changes C --areas A --silver S --gold G
     python -m tidemark query NAME --tables FOLDER --out PATH
 
 ``--history`` is a folder of yearly ``pp-YYYY.csv`` files, or a Parquet table of
 landed yearly rows when it ends in ``.parquet``; ``--areas`` is the JSON area
-document, or its landed Parquet table. The session comes from the environment
+document, or its landed Parquet table. ``--landing`` holds downloaded monthly CSV
+files in ``YYYY-MM/`` folders, or landed Parquet files with ``--format parquet``. The session comes from the environment
 (spark-submit), so cluster settings, including ``spark.checkpoint.dir``, apply.
 """
 
@@ -52,6 +53,7 @@ def main(argv: list[str] | None = None) -> None:
 
     ingest = sub.add_parser("ingest", help="append each newly landed monthly drop once to the change table")
     ingest.add_argument("--landing", required=True)
+    ingest.add_argument("--format", choices=["csv", "parquet"], default="csv")
     ingest.add_argument("--changes", required=True)
     ingest.add_argument("--checkpoint", required=True)
 
@@ -74,7 +76,8 @@ def main(argv: list[str] | None = None) -> None:
             jobs.monthly_refresh(spark, _history(spark, args.history), _areas(spark, args.areas), args.silver, args.gold)
         )
     elif args.command == "ingest":
-        print(json.dumps({"ingested": streams.ingest_new_drops(spark, args.landing, args.changes, args.checkpoint)}))
+        take = streams.ingest_csv_drops if args.format == "csv" else streams.ingest_new_drops
+        print(json.dumps({"ingested": take(spark, args.landing, args.changes, args.checkpoint)}))
     elif args.command == "refresh-with-changes":
         changes = streams.read_change_table(spark, args.changes)
         _print_counts(

@@ -115,9 +115,9 @@ def reject_reason(
     return expr
 
 
-def shape_silver(df: DataFrame, calendar: PolicyCalendar = DEFAULT_CALENDAR) -> DataFrame:
+def shape_silver(df: DataFrame, calendar: PolicyCalendar = DEFAULT_CALENDAR, extra: Sequence[str] = ()) -> DataFrame:
     """Turn pre-cap rows into silver columns: normalised postcode, its district, the
-    parsed date, the four period flags and the int ``year``."""
+    parsed date, the four period flags and the int ``year``; then the ``extra`` raw columns."""
     date = F.col(SALE_DATE)
     flags = calendar.flags(date)
     return df.select(
@@ -136,7 +136,8 @@ def shape_silver(df: DataFrame, calendar: PolicyCalendar = DEFAULT_CALENDAR) ->
         "ppd_type",
         *[flags[name].alias(name) for name in flags],
         F.year(date).alias("year"),
-    ).select(*SILVER_COLUMNS)
+        *extra,
+    ).select(*SILVER_COLUMNS, *extra)
 
 
 def approx_quantile_expr(value: str, p: float, rel_error: float) -> Column:
@@ -206,15 +207,23 @@ def apply_price_cap(
     if not by:
         cap = price_cap(precap, p, rel_error)
         return precap.filter(F.col("price") <= cap.scalar())
-    by = list(by)
-    if rel_error == 0:
-        rank = F.ceil(F.lit(Decimal(str(p))) * F.col("_size"))
-        caps = ranks_from_counts(value_counts(precap, by, "price", None), by, "price", {"_cap": rank}).select(*by, "_cap")
-    else:
-        caps = precap.groupBy(*by).agg(approx_quantile_expr("price", p, rel_error).alias("_cap"))
+    joined = with_group_cap(precap, group_caps(precap, by, p, rel_error), by)
+    return joined.filter(F.col("price") <= F.col("price_cap")).drop("price_cap")
+
+
+def group_caps(precap: DataFrame, by: Sequence[str], p: float = CAP_P, rel_error: float = 0.0) -> DataFrame:
+    """One row per group: ``by`` and the group's ``price_cap``, exact with ``rel_error == 0``."""
+    if rel_error:
+        return precap.groupBy(*by).agg(approx_quantile_expr("price", p, rel_error).alias("price_cap"))
+    rank = F.ceil(F.lit(Decimal(str(p))) * F.col("_size"))
+    return ranks_from_counts(value_counts(precap, by, "price", None), by, "price", {"price_cap": rank}).select(*by, "price_cap")
+
+
+def with_group_cap(precap: DataFrame, caps: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add each row's ``price_cap`` from :func:`group_caps`; a null key matches a null key."""
     caps = caps.withColumnsRenamed({k: f"_cap_{k}" for k in by})
     joined = precap.join(caps, [F.col(k).eqNullSafe(F.col(f"_cap_{k}")) for k in by], "inner")
-    return joined.filter(F.col("price") <= F.col("_cap")).drop("_cap", *[f"_cap_{k}" for k in by])
+    return joined.drop(*[f"_cap_{k}" for k in by])
 
 
 def clean(

@@ -7,9 +7,9 @@ by their other output columns, left to right, nulls smallest. For each non-null
 ``C`` is live (a change is live with its new values); ``D`` or anything else
 removes the sale.
 
-The order is one struct per row, and "the winner" is a ``max`` over it per id: a
-hash aggregate that combines map-side, so a hot id never gathers its rows in one
-task. Bronze stays append-only; the current state is always recomputed from it.
+The order is one struct per row, and "the winner" is a ``max`` over it per id, which
+combines before the shuffle, so a hot id never gathers its rows in one task. Bronze
+stays append-only; the current state is always recomputed from it.
 """
 
 from __future__ import annotations
@@ -52,6 +52,13 @@ def merge_rows(history: DataFrame, monthly: DataFrame) -> DataFrame:
     return rows.select(*MERGED_COLUMNS, order.alias(ORDER), (F.col("_drop.source") == 1).alias("_from_monthly"))
 
 
+def own_key() -> Column:
+    """``_own``, a number that tells rows without an id apart and is null for all others.
+
+    Grouped by id and this, rows with and without an id go through one scan and shuffle."""
+    return F.when(F.col("transaction_id").isNull(), F.monotonically_increasing_id()).alias("_own")
+
+
 def _winners(rows: DataFrame, *extra: Column) -> DataFrame:
     """Per non-null id: ``_win``, the greatest ``_order`` struct, plus extra aggregates."""
     return rows.filter(F.col("transaction_id").isNotNull()).groupBy("transaction_id").agg(
@@ -69,10 +76,9 @@ def apply_monthly_updates(
     """The current set of live sales: the last row per id in merge order, kept when
     its status is live. Rows with a null id are kept as they are when live.
     No other cleaning."""
-    rows = merge_rows(history, monthly)
-    winners = _winners(rows).select(*_unpack())
-    loose = rows.filter(F.col("transaction_id").isNull()).select(*MERGED_COLUMNS)
-    return winners.unionByName(loose).filter(status_is(live_statuses))
+    rows = merge_rows(history, monthly).select("transaction_id", own_key(), ORDER)
+    winners = rows.groupBy("transaction_id", "_own").agg(F.max(ORDER).alias("_win"))
+    return winners.select(*_unpack()).filter(status_is(live_statuses))
 
 
 def deleted_transactions(history: DataFrame, monthly: DataFrame) -> DataFrame:

@@ -80,6 +80,24 @@ def clean_with_quarantine(
     return silver_rows, quarantined
 
 
+def set_aside_outliers(
+    bronze: DataFrame, silver_path: str, by: list[str], p: float = cleaning.CAP_P, calendar: PolicyCalendar = DEFAULT_CALENDAR
+) -> DataFrame:
+    """Write silver without the sales above their own group's exact ``p`` quantile of price;
+    return those sales, with the ``price_cap`` they exceed, for review.
+
+    The caps, one row per group, are stored once and serve both sides. The smallest of them
+    is a plain price filter for the outliers, so that their scan skips most of the feed."""
+    shared_dir(bronze.sparkSession)
+    silver = cleaning.shape_silver(cleaning.pre_cap_rows(bronze, calendar), calendar)
+    caps = cleaning.group_caps(silver, by, p).checkpoint()
+    capped = cleaning.with_group_cap(silver, caps, by)
+    sinks.write_silver(capped.filter("price <= price_cap").drop("price_cap"), silver_path)
+    lowest = caps.agg(F.min("price_cap")).first()[0]
+    dear = silver.filter(F.col("price") > F.lit(lowest))
+    return cleaning.with_group_cap(dear, caps, by).filter("price > price_cap")
+
+
 def historical_backfill(
     history: DataFrame,
     years: Iterable[int],
@@ -203,6 +221,7 @@ __all__ = [
     "historical_backfill",
     "monthly_refresh",
     "refresh_with_changes",
+    "set_aside_outliers",
     "silver_to_gold",
     "upsert_silver_rows",
     "upsert_silver_with_updates",

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.calendar import BASELINE, BNO_ONLY, POST_WAVE
-from tidemark.operators import cleaning, cohorts, metrics, reports, updates
+from tidemark.operators import cleaning, cohorts, effects, matching, metrics, registrations, reports, updates, versions
 from tidemark.plans import jobs
 from tidemark.schemas import GOLD_SCHEMAS
 from tidemark.session import run_dir
@@ -424,3 +424,50 @@ def price_monthly_timeseries_current(spark: SparkSession, folder: str) -> DataFr
 def hk_vs_national_comparison_current(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.hk_vs_national_comparison(current_tagged(spark, folder))
 
+
+
+def sale_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the table of every sale's versions; return it read back."""
+    out = f"{run_dir(spark, 'versions')}/versions"
+    versions.sale_version_history(tables.history(spark, folder), tables.monthly(spark, folder)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def gold_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """District figures that the monthly drops changed, added or removed."""
+    published, current = price_by_postcode_period(spark, folder), price_by_postcode_period_current(spark, folder)
+    return versions.gold_revisions(published, current, metrics.PERIOD_KEYS)
+
+
+def completed_monthly_volumes(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly sale counts with the registrations still to come."""
+    return registrations.completed_monthly_volumes(current_silver(spark, folder), tables.monthly(spark, folder))
+
+
+# ---------------------------------------------------------------- comparisons
+
+
+def county_price_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales above their own county's exact 99.5th percentile; the others are written as silver."""
+    return jobs.set_aside_outliers(tables.history(spark, folder), f"{run_dir(spark, 'outliers')}/silver", ["county"])
+
+
+def matched_area_uplift(spark: SparkSession, folder: str) -> DataFrame:
+    """Listed areas against the five unlisted ones with the nearest price before."""
+    return matching.matched_area_uplift(metrics.uplift_summary(tagged(spark, folder)))
+
+
+def tier_period_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Price movement of listed areas beyond unlisted ones, with place, month and kind held equal."""
+    return effects.tier_period_effect(tagged(spark, folder))
+
+
+def repeat_sales_index(spark: SparkSession, folder: str, property_columns: Sequence[str] = ("postcode_district", "paon")) -> DataFrame:
+    """Monthly price index per tier from resales, monthly drops included.
+
+    By default a house name or number in a district counts as one property, which finds
+    resales also where addresses are incomplete; see ``effects.PROPERTY_COLUMNS`` for the
+    columns of a full address."""
+    current = updates.apply_monthly_updates(tables.history(spark, folder), tables.monthly(spark, folder))
+    rows = cleaning.shape_silver(cleaning.pre_cap_rows(current, live_statuses=updates.LIVE_STATUSES), extra=["paon", "saon", "locality"])
+    return effects.repeat_sales_index(cohorts.tag(rows, tables.area_document(spark, folder)), property_columns)

@@ -515,3 +515,25 @@ PREMIUM_REPORT = f"""SELECT period AS "Period", hk_concentration AS "HK Concentr
     national_median_price AS "National Median Price", premium_pct AS "Premium %"
 FROM ({HK_VS_NATIONAL_COMPARISON}) WHERE period IN ('P0_baseline', 'P2_bno_only')
 """
+
+COUNTY_PRICE_OUTLIERS = f"""WITH s AS ({SILVER_SQL}),
+ranked AS (SELECT county, price, row_number() OVER (PARTITION BY county ORDER BY price) AS r,
+    count(*) OVER (PARTITION BY county) AS n FROM s),
+cap AS (SELECT county, min(price) AS price_cap FROM ranked WHERE r >= (n * 995 + 999) // 1000 GROUP BY county)
+SELECT s.*, price_cap FROM s JOIN cap ON s.county IS NOT DISTINCT FROM cap.county WHERE s.price > price_cap
+"""
+
+GOLD_REVISIONS = f"""WITH p AS ({PRICE_BY_POSTCODE_PERIOD}), c AS ({PRICE_BY_POSTCODE_PERIOD_CURRENT}),
+b AS (SELECT coalesce(p.postcode_district, c.postcode_district) AS postcode_district, coalesce(p.county, c.county) AS county,
+        coalesce(p.period, c.period) AS period, coalesce(p.hk_concentration, c.hk_concentration) AS hk_concentration,
+        coalesce(p.is_hk_community, c.is_hk_community) AS is_hk_community,
+        CASE WHEN p.period IS NULL THEN 'added' WHEN c.period IS NULL THEN 'removed' ELSE 'changed' END AS revision,
+        p.median_price AS published_median_price, c.median_price AS current_median_price,
+        {_pct('c.median_price', 'p.median_price')} AS median_change_pct,
+        p.txn_volume AS published_txn_volume, c.txn_volume AS current_txn_volume,
+        p.avg_price AS published_avg_price, c.avg_price AS current_avg_price
+      FROM p FULL JOIN c ON p.postcode_district = c.postcode_district AND p.county IS NOT DISTINCT FROM c.county
+        AND p.period = c.period AND p.hk_concentration = c.hk_concentration)
+SELECT * FROM b WHERE revision <> 'changed' OR published_median_price <> current_median_price
+  OR published_txn_volume <> current_txn_volume OR published_avg_price <> current_avg_price
+"""

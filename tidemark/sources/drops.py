@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.schemas import FEED_COLUMNS, FEED_SCHEMA
+from tidemark.schemas import FEED_COLUMNS, FEED_SCHEMA, MONTHLY_SCHEMA
 
 # Yearly files are named pp-YYYY.csv; monthly drops sit in monthly/YYYY-MM/ folders.
 YEARLY_FILE_PATTERN = r"pp-(\d{4})\.csv"
@@ -18,6 +18,18 @@ def yearly_file_name(year: int) -> str:
     return f"pp-{int(year):04d}.csv"
 
 
+# How feed CSV is read, whether as a batch or as a stream.
+FEED_CSV_OPTIONS = {
+    "header": False,
+    "quote": '"',
+    "escape": '"',
+    "mode": "PERMISSIVE",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "multiLine": False,
+}
+
+
 def read_bronze_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Parse headerless feed CSV into the 16-column feed schema.
 
@@ -27,17 +39,7 @@ def read_bronze_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFram
     is rejected.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    return (
-        spark.read.schema(FEED_SCHEMA)
-        .option("header", False)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("multiLine", False)
-        .csv(paths)
-    )
+    return spark.read.schema(FEED_SCHEMA).options(**FEED_CSV_OPTIONS).csv(paths)
 
 
 def read_yearly_drop_files(
@@ -55,17 +57,37 @@ def read_yearly_drop_files(
     return read_bronze_csv(spark, paths).withColumn("drop_file", F.col("_metadata.file_name"))
 
 
-def read_monthly_drop_files(spark: SparkSession, root: str) -> DataFrame:
-    """Read every ``YYYY-MM/*.csv`` drop under ``root`` and add ``drop_month`` from its folder.
+def with_drop(lines: DataFrame) -> DataFrame:
+    """Lines of monthly CSV files as rows of the change table: the feed columns, the
+    ``drop_month`` that the file's folder names and ``landed_at``, when the file landed.
 
-    ``drop_month`` is the month the file was downloaded, not the month of the sale.
-    """
-    return (
-        read_bronze_csv(spark, f"{root.rstrip('/')}/*/*.csv")
-        .withColumn("drop_month", F.regexp_extract(F.col("_metadata.file_path"), MONTHLY_FOLDER_PATTERN, 1))
+    ``drop_month`` is the month of the download, not that of the sale."""
+    return lines.select(
+        *FEED_COLUMNS,
+        F.regexp_extract(F.col("_metadata.file_path"), MONTHLY_FOLDER_PATTERN, 1).alias("drop_month"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
     )
 
 
+def read_monthly_drop_files(spark: SparkSession, root: str, months: Iterable[str] | None = None) -> DataFrame:
+    """Read the ``YYYY-MM/*.csv`` drops of the chosen months under ``root``, all by default.
+
+    Only the chosen months' folders are listed and read. See :func:`with_drop`."""
+    root = root.rstrip("/")
+    paths = [f"{root}/*/*.csv"] if months is None else [f"{root}/{m}/*.csv" for m in months]
+    if not paths:
+        return spark.createDataFrame([], MONTHLY_SCHEMA)
+    return with_drop(read_bronze_csv(spark, paths))
+
+
+def stream_monthly_drop_files(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
+    """The same rows as a stream that takes each file once, as it lands."""
+    reader = spark.readStream.schema(FEED_SCHEMA).options(**FEED_CSV_OPTIONS)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return with_drop(reader.csv(f"{root.rstrip('/')}/*/*.csv"))
+
+
 def yearly_drops(history: DataFrame, years: Iterable[int] | None = None) -> DataFrame:
     """Rows of the yearly table from the chosen files, with ``drop_year`` from the file name.
 

@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from tidemark.operators import updates
 from tidemark.schemas import FEED_COLUMNS, MONTHLY_SCHEMA, YEARLY_SCHEMA
+from tidemark.sources.drops import stream_monthly_drop_files
 from tidemark.sources.sinks import write_counted
 
 
@@ -54,8 +55,30 @@ def ingest_new_drops(
     after a failure is not written twice. Returns the rows appended by this run
     (0 when nothing new has landed).
     """
+    return _append(_drop_stream(spark, landing, MONTHLY_SCHEMA, files_per_batch), change_table, checkpoint)
+
+
+def ingest_csv_drops(
+    spark: SparkSession,
+    landing: str,
+    change_table: str,
+    checkpoint: str,
+    files_per_batch: int | None = None,
+) -> int:
+    """Append every record of each newly landed ``YYYY-MM/*.csv`` file to the change table.
+
+    A drop may come in several files, also at different times; each file is taken once.
+    Fields read as in :func:`tidemark.sources.drops.read_bronze_csv`, and no record is
+    rejected. Files must appear whole: write them elsewhere, then move them in. Returns
+    the records appended by this run.
+    """
+    return _append(stream_monthly_drop_files(spark, landing, files_per_batch), change_table, checkpoint)
+
+
+def _append(stream: DataFrame, change_table: str, checkpoint: str) -> int:
+    """Append what a stream of changes holds by now to the change table; returns the rows."""
+    spark = stream.sparkSession
     before = _read_or_empty(spark, change_table, MONTHLY_SCHEMA).count()
-    stream = _drop_stream(spark, landing, MONTHLY_SCHEMA, files_per_batch)
     query = (
         stream.writeStream.format("parquet")
         .option("path", change_table)
