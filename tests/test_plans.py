@@ -5,6 +5,8 @@ from __future__ import annotations
 import contextlib
 import io
 
+import pytest
+
 from tidemark.plans import queries
 
 
@@ -53,12 +55,13 @@ def test_top_uplift_takes_ordered_rows(spark, data_root):
     assert "TakeOrderedAndProject" in text
 
 
-def test_medians_hash_on_group_and_price_bucket(spark, data_root):
-    text = plan(queries.price_monthly_timeseries(spark, f"{data_root}/sf0.001"))
-    # Rows are counted per (group, price), buckets are summed per (group, bucket),
-    # and only bucket rows are ordered per group.
-    assert "shiftright(price" in text
-    assert "ObjectHashAggregate" not in text and "percentile" not in text
+@pytest.mark.parametrize("name", ["price_by_postcode_period", "price_monthly_timeseries", "baseline_period_stats", "bno_period_stats", "uplift_summary",
+                                  "national_median_by_period", "tier_median_by_period", "hk_vs_national_comparison", "monthly_tier_vs_national", "top_uplift"])
+def test_median_queries_read_the_history_once(spark, data_root, name):
+    text = plan(getattr(queries, name)(spark, f"{data_root}/sf0.001"))
+    assert text.count("price_paid_history.parquet") == 1
+    # buckets of prices are hashed on, so that a hot group spreads over tasks
+    assert "shiftright(price" in text and "percentile" not in text
 
 
 def test_gold_job_reads_silver_once(spark, data_root):

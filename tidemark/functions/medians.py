@@ -1,21 +1,18 @@
 """Exact grouped medians and quantiles that stay distributed under skew.
 
 Spark's built-in ``median`` keeps a value-to-count map per group and merges every
-partial map of a group in one task, in memory. Here the work is split so that no
-task ever holds more than a fixed number of rows of one group:
+partial map of a group in one task, in memory. Here the rows are read once and the work
+is split so that memory stays bounded:
 
 1. Rows are counted per (group, value). The aggregate combines map-side and hashes
    on the value too, so a hot group (one district may hold a third of all sales)
    spreads over many tasks.
-2. Values fall into buckets of ``2**BUCKET_BITS`` consecutive integers. Hashed on
-   (group, bucket), each task orders at most ``2**BUCKET_BITS`` values of a bucket
-   and keeps running counts within it.
-3. One row per bucket goes to a window per group that orders the buckets and gives
-   each bucket's first rank. A group has at most ``2**(31 - BUCKET_BITS)`` buckets of
-   32-bit values, and in practice a few hundred.
-4. The one or two buckets holding the wanted ranks (a small table that also carries
-   the group totals) are joined back on (group, bucket), where the counts already
-   sit, and the values at those ranks are picked.
+2. Values fall into buckets of ``2**BUCKET_BITS`` consecutive integers. One row per
+   (group, bucket) carries the bucket's size and its counted values, at most
+   ``2**BUCKET_BITS`` of them.
+3. A window per group orders its buckets, a few hundred rows in practice, and gives each
+   bucket's first rank. It streams and spills; only the one or two buckets that hold the
+   wanted ranks are opened.
 
 The counted table also yields volumes, sums and means, so one pass over the rows
 gives every measure of a group.
@@ -68,72 +65,60 @@ def ranks_from_counts(
     rank falls outside 1.._size), and the group's ``rows``, ``ids`` and ``total``.
 
     The group is carried as one struct column, whose equality treats null fields as
-    equal, so a null key (a null county) is a group like any other and the joins
-    below stay plain equi-joins on the existing partitioning.
+    equal, so a null key (a null county) is a group like any other.
     """
     keys = list(keys)
     group = F.struct(*[F.col(k) for k in keys]) if keys else F.struct(F.lit(0).alias("_all"))
-    bucketed = counts.select(
-        group.alias("_g"), F.shiftright(F.col(value), BUCKET_BITS).alias("_b"), value, N, IDS
-    )
-    # Totals per (group, bucket): a hash aggregate that combines map-side.
-    buckets = bucketed.groupBy("_g", "_b").agg(
+    counted = F.struct(F.col(value).alias("v"), F.col(N).alias("n"))
+    buckets = counts.groupBy(group.alias("_g"), F.shiftright(F.col(value), BUCKET_BITS).alias("_b")).agg(
         F.sum(N).alias("_bn"),
         F.sum(IDS).alias("_bids"),
         F.sum(F.col(value).cast("long") * F.col(N)).alias("_btotal"),
+        F.collect_list(F.when(F.col(value).isNotNull(), counted)).alias("_values"),
     )
-    # Ordering a group's buckets gives each bucket's first rank.
     in_order = Window.partitionBy("_g").orderBy(F.col("_b").asc_nulls_first())
-    whole = Window.partitionBy("_g")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    upto = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     located = buckets.select(
         "_g",
         "_b",
         "_bn",
-        (F.sum("_bn").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_bn")).alias(
-            "_before"
-        ),
+        "_values",
+        (F.sum("_bn").over(upto) - F.col("_bn")).alias("_before"),
         F.sum("_bn").over(whole).alias("_size"),
         F.sum("_bids").over(whole).alias("_gids"),
         F.sum("_btotal").over(whole).alias("_gtotal"),
         F.row_number().over(in_order).alias("_first"),
     )
     located = located.withColumns({f"_r_{name}": expr for name, expr in ranks.items()})
+    nothing = F.struct(F.lit(0).cast("long").alias("n"), F.lit(None).cast(counts.schema[value].dataType).alias("v"))
 
     def holds(name: str) -> Column:
         r = F.col(f"_r_{name}")
         return F.col("_b").isNotNull() & (F.col("_before") < r) & (r <= F.col("_before") + F.col("_bn"))
 
+    def at(name: str) -> Column:
+        """The bucket's value at the rank: the first one that the running count reaches it with."""
+        wanted = F.col(f"_r_{name}") - F.col("_before")
+
+        def step(seen: Column, x: Column) -> Column:
+            n = seen["n"] + x["n"]
+            return F.when(seen["v"].isNotNull(), seen).otherwise(F.struct(n.alias("n"), F.when(n >= wanted, x["v"]).alias("v")))
+
+        return F.aggregate(F.array_sort("_values"), nothing, step, lambda seen: seen["v"])
+
     # The buckets that hold a wanted rank, plus each group's first bucket, which
     # carries the group totals even when the group has no value.
     keep = F.col("_first") == 1
     for name in ranks:
         keep = keep | holds(name)
-    targets = located.filter(keep).select(
-        F.col("_g").alias("_tg"),
-        F.col("_b").alias("_tb"),
-        "_size",
-        "_gids",
-        "_gtotal",
-        *[(F.col(f"_r_{name}") - F.col("_before")).alias(f"_at_{name}") for name in ranks],
-        *[holds(name).alias(f"_in_{name}") for name in ranks],
-    )
-    inside = targets.join(bucketed, (F.col("_tg") == F.col("_g")) & (F.col("_tb") == F.col("_b")), "left")
-    # Running counts inside the chosen buckets only: at most 2**BUCKET_BITS values
-    # of one bucket are ordered in a task.
-    in_bucket = Window.partitionBy("_tg", "_tb").orderBy(F.col(value).asc_nulls_first())
-    inside = inside.withColumn(
-        "_upto", F.sum(N).over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-    picked = inside.groupBy("_tg").agg(
-        *[
-            F.min(F.when(F.col(f"_in_{name}") & (F.col("_upto") >= F.col(f"_at_{name}")), F.col(value))).alias(name)
-            for name in ranks
-        ],
+    picked = located.filter(keep).groupBy("_g").agg(
+        *[F.max(F.when(holds(name), at(name))).alias(name) for name in ranks],
         F.first("_size").alias("rows"),
         F.first("_gids").alias("ids"),
         F.first("_gtotal").alias("total"),
     )
-    return picked.select(*[F.col(f"_tg.{k}").alias(k) for k in keys], *ranks, "rows", "ids", "total")
+    return picked.select(*[F.col(f"_g.{k}").alias(k) for k in keys], *ranks, "rows", "ids", "total")
 
 
 def stats_from_counts(

@@ -175,15 +175,17 @@ def cohort_vs_national(tagged: DataFrame, time_keys: Sequence[str], with_count:
 
 
 def cohort_vs_national_from(counts: DataFrame, time_keys: Sequence[str], with_count: bool = False) -> DataFrame:
-    """:func:`cohort_vs_national` over a counted table with ``time_keys`` and the tier."""
+    """:func:`cohort_vs_national` over a counted table with ``time_keys`` and the tier.
+
+    Each count goes to its tier and to the nation, so both medians come from one pass."""
     time_keys = list(time_keys)
     counts = _counts_at(counts, [*time_keys, "hk_concentration"])
-    tiers = stats_from_counts(
-        counts.filter(F.col("hk_concentration").isin(COMMUNITY_TIERS)),
-        [*time_keys, "hk_concentration"],
-    )
-    national = stats_from_counts(merge_counts(counts, time_keys), time_keys)
-    joined = tiers.join(national.select(*time_keys, F.col("median").alias("national_median_price")), time_keys)
+    tier = F.col("hk_concentration")
+    cohorts = F.when(tier.isin(COMMUNITY_TIERS), F.array(tier, F.lit(None))).otherwise(F.array(F.lit(None).cast("string")))
+    credited = counts.select(*time_keys, F.explode(cohorts).alias("hk_concentration"), "price", N, IDS)
+    stats = stats_from_counts(merge_counts(credited, [*time_keys, "hk_concentration"]), [*time_keys, "hk_concentration"])
+    national = F.max(F.when(tier.isNull(), F.col("median"))).over(Window.partitionBy(*time_keys))
+    joined = stats.withColumn("national_median_price", national).filter(tier.isNotNull())
     cols = [
         *time_keys,
         "hk_concentration",
