@@ -9,14 +9,17 @@ is found as a run of words that also starts earlier, up to its real ends.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
+from tidemark.llm.marks import is_marked, share_marks
 from tidemark.llm.quotes import quotes
 from tidemark.llm.similarity_join import similarity_links
 from tidemark.llm.text_arrays import Texts, mix, shingles, text_blocks
@@ -45,26 +48,51 @@ BANDS, ROWS = tune_bands(THRESHOLD / 100, RECALL)
 _FACTORS = np.random.default_rng(5).integers(1, 1 << 63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def _paragraphs(t: Texts, hasher: Callable, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray):
-    """Text, byte range, digest and band keys of each paragraph of MIN_WORDS words or more."""
+class Paragraphs(NamedTuple):
+    """The paragraphs of MIN_WORDS words or more in some texts: text, byte range, digest, and the bounds of each one's word runs."""
+
+    owner: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    digest: np.ndarray
+    runs: np.ndarray
+    edges: np.ndarray
+
+
+def _paragraphs(t: Texts) -> Paragraphs:
+    starts, ends, _ = t.words()
+    hasher = t.hasher()
     lines, _, first_line = t.lines()
     first = np.append(np.searchsorted(starts, lines), len(starts))
-    runs, bounds = shingles(hashes, first, RUN_WORDS)
-    words = np.diff(first)
-    long = np.flatnonzero(words >= MIN_WORDS)
+    runs, bounds = shingles(hasher(starts, ends), first, RUN_WORDS)
+    long = np.flatnonzero(np.diff(first) >= MIN_WORDS)
     if not len(long):
-        return np.zeros((4, 0), np.int64), np.zeros((BANDS, 0), np.uint64)
-    edges = np.stack([bounds[long], bounds[long + 1]], 1).ravel()
-    runs = np.append(runs, np.uint64(0))  # the last range may end at the end
-    keys = []
+        return Paragraphs(*np.zeros((4, 0), np.int64), runs, np.zeros((0, 2), np.int64))
+    owner = np.repeat(np.arange(len(t)), np.diff(first_line))[long]
+    start, end = starts[first[long]], ends[first[long + 1] - 1]
+    return Paragraphs(owner, start - t.offsets[owner], end - t.offsets[owner], hasher(start, end).view(np.int64), runs, np.stack([bounds[long], bounds[long + 1]], 1))
+
+
+def _band_keys(found: Paragraphs) -> np.ndarray:
+    """One row of keys for each band."""
+    if not len(found.owner):
+        return np.zeros((BANDS, 0), np.uint64)
+    runs, keys = np.append(found.runs, np.uint64(0)), []  # the last range may end at the end
     for band in range(BANDS):
-        key = np.full(len(long), band, np.uint64)
+        key = np.full(len(found.owner), band, np.uint64)
         for factor in _FACTORS[band * ROWS : (band + 1) * ROWS]:
-            key = mix(key + np.minimum.reduceat(runs * factor, edges)[::2])
+            key = mix(key + np.minimum.reduceat(runs * factor, found.edges.ravel())[::2])
         keys.append(key)
-    owner = np.repeat(np.arange(len(t)), np.diff(first_line))[long]
-    start, end = starts[first[long]], ends[first[long + 1] - 1]
-    return np.stack([owner, start - t.offsets[owner], end - t.offsets[owner], hasher(start, end).view(np.int64)]), np.stack(keys)
+    return np.stack(keys)
+
+
+def _first_seen(digests: np.ndarray, seen: set[int]) -> np.ndarray:
+    """Which digests come for the first time in this task; they are added to those seen."""
+    new = np.zeros(len(digests), bool)
+    new[np.unique(digests, return_index=True)[1]] = True
+    new &= np.array([d not in seen for d in digests.tolist()], bool)
+    seen.update(digests[new].tolist())
+    return new
 
 
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,35 +100,26 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     seen: set[int] = set()
     for batch in batches:
         for t in text_blocks(batch.column("text")):
-            starts, ends, _ = t.words()
-            hasher = t.hasher()
-            (owner, start, end, digest), keys = _paragraphs(t, hasher, hasher(starts, ends), starts, ends)
-            new = np.zeros(len(digest), bool)
-            new[np.unique(digest, return_index=True)[1]] = True
-            new &= np.array([d not in seen for d in digest.tolist()], bool)
-            seen.update(digest[new].tolist())
+            found = _paragraphs(t)
+            keys, new = _band_keys(found), _first_seen(found.digest, seen)
             offsets = np.concatenate([[0], np.cumsum(new * BANDS)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(owner + t.first)), pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32)), pa.array(digest),
+                [batch.column("doc_id").take(pa.array(found.owner + t.first)), pa.array(found.start.astype(np.int32)), pa.array(found.end.astype(np.int32)), pa.array(found.digest),
                  pa.ListArray.from_arrays(offsets, keys[:, new].T.ravel().view(np.int64))],
                 names=["doc_id", "start", "end", "digest", "regions"],
             )
 
 
-def _run_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """digest and members (sorted hashes of word runs) of each listed passage."""
+def _run_sets(batches: Iterator[pa.RecordBatch], wanted: Broadcast) -> Iterator[pa.RecordBatch]:
+    """digest and members (sorted hashes of word runs) of each paragraph whose digest is marked, once for each task."""
+    seen: set[int] = set()
     for batch in batches:
-        texts, names = [], []
-        for text, wanted in zip(batch.column("text").cast(pa.binary()), batch.column("wanted")):
-            for w in wanted.as_py():
-                texts.append(bytes(text.as_buffer()[w["start"] : w["end"]]))
-                names.append(w["digest"])
-        members = []
-        for t in text_blocks(pa.array(texts, pa.binary()).cast(pa.string())):
-            starts, ends, first = t.words()
-            runs, bounds = shingles(t.hasher()(starts, ends), first, RUN_WORDS)
-            members += [np.unique(runs[a:b]).tobytes() for a, b in zip(bounds, bounds[1:])]
-        yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(members, pa.binary())], names=["digest", "members"])
+        for t in text_blocks(batch.column("text")):
+            found = _paragraphs(t)
+            new = np.flatnonzero(is_marked(wanted.value, found.digest))
+            new = new[_first_seen(found.digest[new], seen)]
+            members = [np.unique(found.runs[a:b]).tobytes() for a, b in found.edges[new]]
+            yield pa.RecordBatch.from_arrays([pa.array(found.digest[new]), pa.array(members, pa.binary())], names=["digest", "members"])
 
 
 def _copied_paragraphs(texts: DataFrame) -> DataFrame:
@@ -113,11 +132,8 @@ def _copied_paragraphs(texts: DataFrame) -> DataFrame:
         .withColumn("low", F.min("digest").over(band)).withColumn("high", F.max("digest").over(band))
         .filter("low <> high").select("region", "digest").distinct().checkpoint()
     )
-    places = (
-        lines.groupBy("digest").agg(F.min(F.struct("doc_id", "start", "end")).alias("p")).join(members.select("digest").distinct(), "digest")
-        .groupBy("p.doc_id").agg(F.collect_list(F.struct("digest", "p.start", "p.end")).alias("wanted"))
-    )
-    sets = texts.join(places, "doc_id").mapInArrow(_run_sets, "digest long, members binary").checkpoint()
+    wanted = share_marks(members.select("digest").distinct())
+    sets = texts.mapInArrow(lambda b: _run_sets(b, wanted), "digest long, members binary").dropDuplicates(["digest"])
     groups = connected_components(similarity_links(members, sets, THRESHOLD)).withColumnRenamed("node", "digest")
     lines = lines.drop("regions").join(groups, "digest", "left").withColumn("group", F.coalesce("component", "digest"))
     kept = lines.groupBy("group").agg(F.min(F.struct("doc_id", "start")).alias("kept"), F.count("*").alias("copies")).filter("copies > 1")

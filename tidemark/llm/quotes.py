@@ -14,9 +14,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.llm.marks import is_marked, share_marks
 from tidemark.llm.substring_dedup import least_in_window
 from tidemark.llm.text_arrays import Texts, mix, owner_of, range_hasher, text_blocks
 
@@ -62,15 +64,13 @@ def _seeds(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Record
             )
 
 
-def _single_runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Hash and byte range of each run whose seed is at a listed place."""
+def _single_runs(batches: Iterator[pa.RecordBatch], length: int, marks: Broadcast) -> Iterator[pa.RecordBatch]:
+    """Hash and byte range of each run whose seed is at a marked place; a text's key and the place make the mark."""
     for batch in batches:
-        places = batch.column("places")
+        keys = batch.column("key").to_numpy()
         for t in text_blocks(batch.column("text")):
             runs, hashes, starts, ends, _ = _runs(t, length)
-            listed = places.slice(t.first, len(t))
-            wanted = t.offsets[np.repeat(np.arange(len(t)), listed.value_lengths().to_numpy())] + listed.flatten().to_numpy()
-            found = np.isin(starts[runs.seed], wanted)
+            found = is_marked(marks.value, keys[runs.owner + t.first] ^ (starts[runs.seed] - t.offsets[runs.owner]))
             owner, first = runs.owner[found], runs.first[found]
             base = t.offsets[owner]
             yield pa.RecordBatch.from_arrays(
@@ -93,8 +93,10 @@ def quotes(texts: DataFrame, length: int) -> DataFrame:
         .withColumn("kept_doc_id", F.first("doc_id").over(same)).withColumn("again", F.row_number().over(same) > 1)
         .filter("again or varied").select("doc_id", "place", "start", "end", "kept_doc_id", "again").checkpoint()
     )
-    places = seeds.filter("not again").groupBy("doc_id").agg(F.collect_list("place").alias("places"))
-    runs = texts.join(places, "doc_id").mapInArrow(lambda b: _single_runs(b, length), f"run long, doc_id {kind}, start int, end int").checkpoint()
+    # runs elsewhere that pass by mistake are looked up like the others
+    key = F.xxhash64("doc_id")
+    marks = share_marks(seeds.filter("not again").select(key.bitwiseXOR(F.col("place").cast("long"))))
+    runs = texts.select("doc_id", "text", key.alias("key")).mapInArrow(lambda b: _single_runs(b, length, marks), f"run long, doc_id {kind}, start int, end int").checkpoint()
     earliest = runs.groupBy("run").agg(F.min(F.struct("doc_id", "start")).alias("kept"), F.count("*").alias("copies")).filter("copies > 1")
     single = runs.join(earliest, "run").filter(F.struct("doc_id", "start") > F.col("kept"))
     columns = ["doc_id", "start", "end", "kept_doc_id"]

@@ -18,10 +18,12 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
+from tidemark.llm.marks import is_marked, share_marks
 from tidemark.llm.text_arrays import mix, shingles, text_blocks
 from tidemark.session import shared_dir
 
@@ -108,11 +110,17 @@ def _signatures(batches: Iterator[pa.RecordBatch], run_words: int, threshold: in
         )
 
 
-def _sets(batches: Iterator[pa.RecordBatch], run_words: int) -> Iterator[pa.RecordBatch]:
-    """digest and members of the texts whose set has the digest that the row names."""
+def _sets(batches: Iterator[pa.RecordBatch], run_words: int, wanted: Broadcast) -> Iterator[pa.RecordBatch]:
+    """digest and members of each set whose digest is marked, once for each task."""
+    seen: set[int] = set()
     for batch in batches:
-        found = [(d, m.tobytes()) for d, m in zip(batch.column("digest").to_pylist(), word_run_sets(batch.column("text"), run_words)) if digest(m) == d]
-        yield pa.RecordBatch.from_arrays([pa.array([d for d, _ in found], pa.int64()), pa.array([m for _, m in found], pa.binary())], names=["digest", "members"])
+        found = {}
+        for members in word_run_sets(batch.column("text"), run_words):
+            name = digest(members)
+            if name not in seen and is_marked(wanted.value, np.array([name]))[0]:
+                found[name] = members.tobytes()
+                seen.add(name)
+        yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.int64()), pa.array(list(found.values()), pa.binary())], names=["digest", "members"])
 
 
 def shared_members(sets: list[np.ndarray]) -> np.ndarray:
@@ -181,8 +189,9 @@ def near_copies(docs: DataFrame, run_words: int = RUN_WORDS, threshold: int = TH
         .withColumn("low", F.min("digest").over(key)).withColumn("high", F.max("digest").over(key))
         .filter("low <> high").select("region", "digest").distinct().checkpoint()
     )
-    wanted = signed.groupBy("digest").agg(F.min("doc_id").alias("doc_id")).join(members.select("digest").distinct(), "digest")
-    sets = docs.select("doc_id", "text").join(wanted, "doc_id").mapInArrow(lambda b: _sets(b, run_words), "digest long, members binary").dropDuplicates(["digest"]).checkpoint()
+    # sets are made again where the texts are, which takes less room than to store or move them all
+    wanted = share_marks(members.select("digest").distinct())
+    sets = docs.select("text").mapInArrow(lambda b: _sets(b, run_words, wanted), "digest long, members binary").dropDuplicates(["digest"])
     groups = connected_components(similarity_links(members, sets, threshold))
     named = signed.select("doc_id", "size", "digest").join(groups.withColumnRenamed("node", "digest"), "digest", "left")
     named = named.withColumn("component", F.coalesce("component", "digest"))
