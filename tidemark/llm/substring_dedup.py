@@ -16,9 +16,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.llm.marks import is_marked, share_marks
 from tidemark.llm.text_arrays import Texts, mix, owner_of, text_blocks
 from tidemark.session import shared_dir
 
@@ -81,22 +83,21 @@ def _sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes around each listed place of a text; what lies beyond the text is length 0."""
+def _contexts(batches: Iterator[pa.RecordBatch], places: Broadcast, common: Broadcast) -> Iterator[pa.RecordBatch]:
+    """The bytes around each sampled suffix at a marked place; a text's key and the place make the mark."""
     for batch in batches:
-        text = batch.column("text").cast(pa.binary())
-        rows = batch.column("edges")
-        docs = np.repeat(np.arange(len(batch)), rows.value_lengths().fill_null(0).to_numpy())
-        edges = rows.flatten()
-        places = edges.field("place").to_numpy()
-        around = []
-        for i, p in zip(docs.tolist(), places.tolist()):
-            t = text[i].as_buffer()
-            around.append(bytes(t[max(p - REACH, 0) : p + LENGTH]))
-        yield pa.RecordBatch.from_arrays(
-            [edges.field("seed"), edges.field("common"), batch.column("doc_id").take(pa.array(docs)), edges.field("place"), pa.array(around, pa.binary())],
-            names=["seed", "common", "doc_id", "place", "around"],
-        )
+        keys = batch.column("key").to_numpy()
+        for t in text_blocks(batch.column("text")):
+            owner, place, seed, _ = sampled_suffixes(t)
+            wanted = is_marked(places.value, keys[owner + t.first] ^ place)
+            owner, place, seed = owner[wanted], place[wanted], seed[wanted]
+            low, high = np.maximum(place - REACH, 0) + t.offsets[owner], np.minimum(place + LENGTH + t.offsets[owner], t.offsets[owner + 1])
+            data = t.data.tobytes()
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(seed), pa.array(is_marked(common.value, seed)), batch.column("doc_id").take(pa.array(owner + t.first)), pa.array(place.astype(np.int32)),
+                 pa.array([data[a:b] for a, b in zip(low.tolist(), high.tolist())], pa.binary())],
+                names=["seed", "common", "doc_id", "place", "around"],
+            )
 
 
 def _strings(seed: np.ndarray, place: np.ndarray, around: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -171,15 +172,16 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
         (F.min("context").over(group) != F.max("context").over(group)).alias("varied"),
         (F.count("*").over(group) > COMMON).alias("common"),
     ).filter("again or varied")
-    # one row for each document, with both kinds, so that the sample is computed once
-    found = sample.groupBy("doc_id").agg(
-        F.collect_list(F.when(F.col("again"), F.struct(F.greatest(F.col("place") - REACH, F.lit(0)).cast("long").alias("start"), (F.col("place") + LENGTH).cast("long").alias("end")))).alias("ranges"),
-        F.collect_list(F.when(~F.col("again"), F.struct("seed", "place", "common"))).alias("edges"),
-    ).checkpoint()
-    contexts = texts.join(found.filter(F.size("edges") > 0).select("doc_id", "edges"), "doc_id").mapInArrow(
-        _contexts, f"seed long, common boolean, doc_id {kind}, place int, around binary"
+    sample = sample.select("doc_id", "place", "again", F.when(~F.col("again"), F.col("seed")).alias("seed"), "common").checkpoint()
+    edges = sample.filter("not again")
+    key = F.xxhash64("doc_id")
+    # places and seeds that pass by mistake are compared like the others
+    places = share_marks(edges.select(key.bitwiseXOR(F.col("place").cast("long"))))
+    common = share_marks(edges.filter("common").select("seed").distinct())
+    contexts = texts.select("doc_id", "text", key.alias("key")).mapInArrow(
+        lambda b: _contexts(b, places, common), f"seed long, common boolean, doc_id {kind}, place int, around binary"
     )
-    groups = (found.agg(F.sum(F.size("edges"))).first()[0] or 0) // GROUP_ROWS + 1
+    groups = edges.count() // GROUP_ROWS + 1
     rare = (
         contexts.filter("not common").groupBy(F.pmod(F.xxhash64("seed"), F.lit(groups)).alias("part"))
         .applyInPandas(_repeated_strings, f"doc_id {kind}, start long, end long")
@@ -188,7 +190,8 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     strings = contexts.filter("common").mapInArrow(_string_rows, f"string long, doc_id {kind}, start long").checkpoint()
     earliest = strings.groupBy("string").agg(F.min(F.struct("doc_id", "start")).alias("kept"), F.count("*").alias("copies")).filter("copies > 1")
     often = strings.join(earliest, "string").filter(F.struct("doc_id", "start") > F.col("kept")).select("doc_id", "start", (F.col("start") + LENGTH).alias("end"))
-    return found.select("doc_id", F.explode("ranges").alias("r")).select("doc_id", "r.*").union(rare).union(often)
+    whole = sample.filter("again").select("doc_id", F.greatest(F.col("place") - REACH, F.lit(0)).cast("long").alias("start"), (F.col("place") + LENGTH).cast("long").alias("end"))
+    return whole.union(rare).union(often)
 
 
 def remove_repeated(docs: DataFrame) -> DataFrame:
