@@ -83,9 +83,10 @@ def _sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _contexts(batches: Iterator[pa.RecordBatch], places: Broadcast, common: Broadcast) -> Iterator[pa.RecordBatch]:
-    """The bytes around each sampled suffix at a marked place; a text's key and the place make the mark."""
+def _contexts(batches: Iterator[pa.RecordBatch], docs: Broadcast, places: Broadcast, common: Broadcast) -> Iterator[pa.RecordBatch]:
+    """The bytes around each sampled suffix at a marked place of the marked texts; a text's key and the place make the mark."""
     for batch in batches:
+        batch = batch.filter(pa.array(is_marked(docs.value, batch.column("key").to_numpy())))
         keys = batch.column("key").to_numpy()
         for t in text_blocks(batch.column("text")):
             owner, place, seed, _ = sampled_suffixes(t)
@@ -178,16 +179,21 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     # places and seeds that pass by mistake are compared like the others
     places = share_marks(edges.select(key.bitwiseXOR(F.col("place").cast("long"))))
     common = share_marks(edges.filter("common").select("seed").distinct())
-    contexts = texts.select("doc_id", "text", key.alias("key")).mapInArrow(
-        lambda b: _contexts(b, places, common), f"seed long, common boolean, doc_id {kind}, place int, around binary"
-    )
+
+    def contexts(kind_of_seed: str) -> DataFrame:
+        docs = share_marks(edges.filter(kind_of_seed).select(key).distinct())
+        found = texts.select("doc_id", "text", key.alias("key")).mapInArrow(
+            lambda b: _contexts(b, docs, places, common), f"seed long, common boolean, doc_id {kind}, place int, around binary"
+        )
+        return found.filter(kind_of_seed)
+
     groups = edges.count() // GROUP_ROWS + 1
     rare = (
-        contexts.filter("not common").groupBy(F.pmod(F.xxhash64("seed"), F.lit(groups)).alias("part"))
+        contexts("not common").groupBy(F.pmod(F.xxhash64("seed"), F.lit(groups)).alias("part"))
         .applyInPandas(_repeated_strings, f"doc_id {kind}, start long, end long")
     )
     # the earliest of each string is found before the rows are dealt out
-    strings = contexts.filter("common").mapInArrow(_string_rows, f"string long, doc_id {kind}, start long").checkpoint()
+    strings = contexts("common").mapInArrow(_string_rows, f"string long, doc_id {kind}, start long").checkpoint()
     earliest = strings.groupBy("string").agg(F.min(F.struct("doc_id", "start")).alias("kept"), F.count("*").alias("copies")).filter("copies > 1")
     often = strings.join(earliest, "string").filter(F.struct("doc_id", "start") > F.col("kept")).select("doc_id", "start", (F.col("start") + LENGTH).alias("end"))
     whole = sample.filter("again").select("doc_id", F.greatest(F.col("place") - REACH, F.lit(0)).cast("long").alias("start"), (F.col("place") + LENGTH).cast("long").alias("end"))
