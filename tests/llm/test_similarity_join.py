@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from tidemark.llm.similarity_join import first_of_each_group, near_copies
+from tidemark.llm.similarity_join import _signatures, first_of_each_group, near_copies, shared_regions
 
 
 def runs(text, k=3):
@@ -62,3 +62,19 @@ def test_other_run_length_and_threshold(spark, texts):
 
 def test_empty_table(spark):
     assert near_copies(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_common_passages_do_not_bring_texts_together(spark):
+    """Made-up words: all texts share a passage of a tenth of their length; some have a copy that just passes or fails."""
+    rng = random.Random(8)
+    passage = [f"p{i}" for i in range(20)]
+    own = [[f"w{rng.randrange(10**6)}" for _ in range(180)] for _ in range(150)]
+    rows = [passage + words for words in own]
+    for words, extra in zip(own, range(6, 60)):
+        rows.append(passage + words + [f"e{rng.randrange(10**6)}" for _ in range(extra)])
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(rows)], "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_copies(docs, run_words=5, threshold=80).collect()}
+    assert got == brute_force([(r.doc_id, r.text) for r in docs.collect()], 5, 80)
+    levels = "digest long, levels array<struct<spare: int, regions: array<long>>>"
+    signed = docs.filter("doc_id < 150").select("doc_id", "text").mapInArrow(lambda b: _signatures(b, 5, 80), f"doc_id long, size long, {levels}")
+    assert shared_regions(signed).count() == 0

@@ -4,8 +4,9 @@ Jaccard distance is a metric, so distances to a pivot bound the distances betwee
 documents. That only helps near a pivot, and random pivots are at distance 1 from nearly
 every text. Regions are therefore formed by what similar sets must share: each set is dealt
 into classes by hash; two sets within the threshold differ in so few members that some
-classes are equal, and an equal class puts both in one region. The smallest member of a
-region is its pivot, and regions with one pivot are joined together, exactly. Only the links
+classes are equal, and an equal class puts both in one region. More classes are equal than
+one would need, so each set stays out of its most crowded regions; sets that only share a
+common passage then have none left. The smallest member of a region is its pivot, and regions with one pivot are joined together, exactly. Only the links
 that hold a group together leave a region, never all its pairs.
 """
 
@@ -59,14 +60,16 @@ def level_bounds(threshold: int) -> np.ndarray:
     return np.array(bounds)
 
 
-def region_keys(members: np.ndarray, threshold: int = THRESHOLD) -> np.ndarray:
-    """Regions of a set: any two sets within the threshold have a region in common.
+def region_keys(members: np.ndarray, threshold: int = THRESHOLD) -> list[tuple[int, np.ndarray]]:
+    """Regions of a set at each of its levels, and how many of those it can spare.
 
     At its own level a set meets sets up to the next level's start; at the level below it
-    meets smaller ones. With at most d differing members, d + 4 classes leave four equal."""
+    meets smaller ones. Two sets within the threshold have more regions of one level in common
+    than either can spare. If each leaves out as many as it can spare, by one order of all
+    regions, they still meet: of what they share, both leave out the first in that order."""
     n = len(members)
     if not n:
-        return np.zeros(0, np.uint64)
+        return []
     bounds, keys = level_bounds(threshold), []
     own = int(np.searchsorted(bounds, n, "right")) - 1
     for level in (own, own - 1):
@@ -75,7 +78,7 @@ def region_keys(members: np.ndarray, threshold: int = THRESHOLD) -> np.ndarray:
             continue
         # the union has at most largest * 100 / threshold members, the intersection `threshold` % of it
         differ = largest * (100 - threshold) // threshold
-        classes = 8 if differ <= 3 else differ + 4
+        classes = 8 if differ <= 3 else differ + differ // 4 + 4
         of = ((members >> np.uint64(20)) % np.uint64(classes)).astype(np.int64)
         sums = np.zeros(classes, np.uint64)
         np.add.at(sums, of, members)
@@ -83,30 +86,36 @@ def region_keys(members: np.ndarray, threshold: int = THRESHOLD) -> np.ndarray:
         if differ <= 3:
             left_out = np.array(list(combinations(range(classes), differ)), np.int64)
             found = sums.sum(dtype=np.uint64) - sums[left_out].sum(axis=1, dtype=np.uint64)
-            place = np.arange(len(found), dtype=np.uint64)
+            place, spare = np.arange(len(found), dtype=np.uint64), 0
         else:
             # empty classes are only needed where they could be all that is equal
             place = np.flatnonzero(filled | (filled.sum() <= differ)).astype(np.uint64)
             found = sums[place.astype(np.int64)]
-        keys.append(mix(found + mix(place + np.uint64(level << 32))))
-    return np.concatenate(keys)
+            # each differing member changes one class, and this set differs in no more than n allows
+            spare = max(int(filled.sum()) - n * (100 - threshold) // threshold - 1, 0) if filled.sum() > differ else 0
+        keys.append((spare, mix(found + mix(place + np.uint64(level << 32)))))
+    return keys
 
 
 def _signatures(batches: Iterator[pa.RecordBatch], run_words: int, threshold: int) -> Iterator[pa.RecordBatch]:
-    """doc_id, set size, digest and regions; of equal sets in one task only the first has regions."""
+    """doc_id, set size, digest and the regions of each level; of equal sets in one task only the first has regions."""
     seen: set[int] = set()
     for batch in batches:
-        sizes, digests, keys = [], [], []
+        sizes, digests, levels, spares, keys = [], [], [0], [], [np.zeros(0, np.int64)]
         for members in word_run_sets(batch.column("text"), run_words):
             name = digest(members)
-            keys.append(region_keys(members, threshold).view(np.int64) if name not in seen else np.zeros(0, np.int64))
+            for spare, found in region_keys(members, threshold) if name not in seen else []:
+                spares.append(spare)
+                keys.append(found.view(np.int64))
+            levels.append(len(spares))
             seen.add(name)
             sizes.append(len(members))
             digests.append(name)
-        offsets = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
+        regions = pa.ListArray.from_arrays(np.cumsum([len(k) for k in keys]).astype(np.int32), np.concatenate(keys))
+        level = pa.StructArray.from_arrays([pa.array(spares, pa.int32()), regions], ["spare", "regions"])
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.int64()), pa.ListArray.from_arrays(offsets, np.concatenate([*keys, np.zeros(0, np.int64)]))],
-            names=["doc_id", "size", "digest", "regions"],
+            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.int64()), pa.ListArray.from_arrays(np.array(levels, np.int32), level)],
+            names=["doc_id", "size", "digest", "levels"],
         )
 
 
@@ -174,6 +183,21 @@ def similarity_links(members: DataFrame, sets: DataFrame, threshold: int = THRES
     return joined.join(sets, "digest").groupBy("pivot", "meet").applyInPandas(lambda region: _join_region(region, threshold), "a long, b long")
 
 
+def shared_regions(signed: DataFrame) -> DataFrame:
+    """region and digest of the regions that sets share with others, less the most crowded ones that each can spare.
+
+    signed: digest, levels as region_keys gives them."""
+    key = Window.partitionBy("region")
+    crowded = Window.partitionBy("digest", "level").orderBy(F.desc("crowd"), "region")
+    return (
+        signed.select("digest", F.posexplode("levels").alias("level", "found"))
+        .select("digest", "level", "found.spare", F.explode("found.regions").alias("region"))
+        .withColumn("low", F.min("digest").over(key)).withColumn("high", F.max("digest").over(key)).withColumn("crowd", F.count("*").over(key))
+        .filter("low <> high").distinct()
+        .withColumn("place", F.row_number().over(crowded)).filter("place > spare").select("region", "digest")
+    )
+
+
 def near_copies(docs: DataFrame, run_words: int = RUN_WORDS, threshold: int = THRESHOLD) -> DataFrame:
     """The group of each document among those linked by similar texts.
 
@@ -182,13 +206,8 @@ def near_copies(docs: DataFrame, run_words: int = RUN_WORDS, threshold: int = TH
     of words) and component_id, the smallest doc_id of its group.
     Texts without words, and rows without doc_id, are in no group but their own."""
     shared_dir(docs.sparkSession)
-    signed = docs.select("doc_id", "text").mapInArrow(lambda b: _signatures(b, run_words, threshold), "doc_id long, size long, digest long, regions array<long>").checkpoint()
-    key = Window.partitionBy("region")
-    members = (
-        signed.select("digest", F.explode("regions").alias("region"))
-        .withColumn("low", F.min("digest").over(key)).withColumn("high", F.max("digest").over(key))
-        .filter("low <> high").select("region", "digest").distinct().checkpoint()
-    )
+    signed = docs.select("doc_id", "text").mapInArrow(lambda b: _signatures(b, run_words, threshold), "doc_id long, size long, digest long, levels array<struct<spare: int, regions: array<long>>>").checkpoint()
+    members = shared_regions(signed).checkpoint()
     # sets are made again where the texts are, which takes less room than to store or move them all
     wanted = share_marks(members.select("digest").distinct())
     sets = docs.select("text").mapInArrow(lambda b: _sets(b, run_words, wanted), "digest long, members binary").dropDuplicates(["digest"])
