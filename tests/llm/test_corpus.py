@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tidemark.llm import mixing, packing, quality, secret_scan
@@ -86,6 +88,31 @@ def test_pattern_spans():
         ("assign", "secret= abcdef"), ("access", "AKIA" + "B" * 16), ("hex", "0a" * 12), ("assign", "Api_Key='x/y+z.1")]
 
 
+def test_field_finds_secrets_without_patterns(spark, data_root):
+    """All secrets here are made up; the last texts have none."""
+    field = secret_scan.train_field(spark.read.parquet(f"{data_root}/sf0.1/documents.parquet"))
+    for secret in ["ghp_x7Kq2LmN9pRt4VwZ1bYc8", "QmFzZTkLpoXyzRtuVwabCdeFgH", "q8Zr77LxPa9Vb 20Pam4TzQw7Re"]:
+        text = f"please use {secret} to log in to the server"
+        assert [text[a:b] for a, b, _ in secret_scan.find_secrets(text, field)] == [secret]
+    for text in ["the house was built in 1987 and sold for 250000 pounds", "call me at 555-0199 or write to McDonald by 3pm", "order 48213 arrived on 2021-03-04 at Room 12B"]:
+        assert secret_scan.find_secrets(text, field) == []
+
+
+def test_scan_of_odd_rows(documents):
+    """Every row has a result; the patterns' spans are those of each pattern run over the whole text."""
+    rows = {r.doc_id: r for r in secret_scan.scan(documents.withColumn("spans", F.lit(0))).collect()}
+    texts = {r.doc_id: r.text or "" for r in documents.collect()}
+    assert rows.keys() == texts.keys()
+    for i, text in texts.items():
+        found = [(m.start(), 0, m.end()) for m in re.finditer(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", text) if len(m[1]) >= 6]
+        found += [(m.start(), 1, m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
+        found += [(m.start(), 2, m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
+        listed = ",".join(f"{('assign', 'access', 'hex')[k]}:{a}:{b}" for a, k, b in sorted(found))
+        assert rows[i].base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+        assert [rows[i].n_assign, rows[i].n_access, rows[i].n_hex] == [sum(f[1] == k for f in found) for k in range(3)]
+        assert set(filter(None, listed.split(","))) <= set(rows[i].spans.split(","))
+
+
 def test_empty_tables(spark, documents):
     none = documents.limit(0)
     labels = spark.createDataFrame([], "doc_id long, quality int")
