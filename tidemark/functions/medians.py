@@ -57,12 +57,14 @@ def ranks_from_counts(
     keys: Sequence[str],
     value: str,
     ranks: dict[str, Column],
+    bucket: Column | None = None,
 ) -> DataFrame:
     """The value at given 1-based ranks of each group of a counted table.
 
     ``ranks`` maps an output name to a rank expression over ``_size`` (the group's
     count of non-null values). Returns ``keys``, one column per rank (null when the
     rank falls outside 1.._size), and the group's ``rows``, ``ids`` and ``total``.
+    Values that are not whole numbers need a ``bucket`` of their own that keeps their order.
 
     The group is carried as one struct column, whose equality treats null fields as
     equal, so a null key (a null county) is a group like any other.
@@ -70,7 +72,8 @@ def ranks_from_counts(
     keys = list(keys)
     group = F.struct(*[F.col(k) for k in keys]) if keys else F.struct(F.lit(0).alias("_all"))
     counted = F.struct(F.col(value).alias("v"), F.col(N).alias("n"))
-    buckets = counts.groupBy(group.alias("_g"), F.shiftright(F.col(value), BUCKET_BITS).alias("_b")).agg(
+    bucket = F.shiftright(F.col(value), BUCKET_BITS) if bucket is None else bucket
+    buckets = counts.groupBy(group.alias("_g"), bucket.alias("_b")).agg(
         F.sum(N).alias("_bn"),
         F.sum(IDS).alias("_bids"),
         F.sum(F.col(value).cast("long") * F.col(N)).alias("_btotal"),
@@ -125,12 +128,13 @@ def stats_from_counts(
     counts: DataFrame,
     keys: Sequence[str],
     value: str = "price",
+    bucket: Column | None = None,
 ) -> DataFrame:
     """Exact median, row count, id count and value sum per group of a counted table.
 
     Returns ``keys`` plus ``median`` (double; for an even count the mean of the two
     middle values), ``rows`` (rows with a value), ``ids`` (rows with an id) and
-    ``total`` (sum of values, as a long). See :func:`ranks_from_counts`.
+    ``total`` (sum of whole values, as a long). See :func:`ranks_from_counts`.
     """
     size = F.col("_size")
     picked = ranks_from_counts(
@@ -138,6 +142,7 @@ def stats_from_counts(
         keys,
         value,
         {"_lo": F.floor((size + 1) / 2), "_hi": F.floor(size / 2) + 1},
+        bucket,
     )
     median = (F.col("_lo").cast("double") + F.col("_hi").cast("double")) / F.lit(2.0)
     return picked.select(*keys, median.alias("median"), "rows", "ids", "total")

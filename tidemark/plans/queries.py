@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.calendar import BASELINE, BNO_ONLY, POST_WAVE
-from tidemark.operators import cleaning, cohorts, effects, matching, metrics, registrations, reports, updates, versions
+from tidemark.operators import cleaning, cohorts, effects, matching, metrics, registrations, reports, shifts, updates, versions
 from tidemark.plans import jobs
 from tidemark.schemas import GOLD_SCHEMAS
 from tidemark.session import run_dir
@@ -462,6 +462,16 @@ def tier_period_effect(spark: SparkSession, folder: str) -> DataFrame:
     return effects.tier_period_effect(tagged(spark, folder))
 
 
+def district_policy_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """How strongly each district's prices and volumes go with the second policy period."""
+    return shifts.district_policy_correlation(tagged(spark, folder))
+
+
+def district_price_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The month in which each district's prices shifted most against the nation's."""
+    return shifts.district_price_breaks(tagged(spark, folder))
+
+
 def repeat_sales_index(spark: SparkSession, folder: str, property_columns: Sequence[str] = ("postcode_district", "paon")) -> DataFrame:
     """Monthly price index per tier from resales, monthly drops included.
 

@@ -537,3 +537,41 @@ b AS (SELECT coalesce(p.postcode_district, c.postcode_district) AS postcode_dist
 SELECT * FROM b WHERE revision <> 'changed' OR published_median_price <> current_median_price
   OR published_txn_volume <> current_txn_volume OR published_avg_price <> current_avg_price
 """
+
+# Sales with their price relative to the month's national median.
+RELATIVE = TAGGED + """,
+rel AS (SELECT postcode_district, hk_concentration, period, strftime(transfer_date, '%Y-%m') AS m,
+          price / median(price) OVER (PARTITION BY strftime(transfer_date, '%Y-%m')) AS x FROM tagged)"""
+
+# All pairs are formed here; the deviation is that of a sum of mean ranks drawn without replacement.
+DISTRICT_POLICY_CORRELATION = RELATIVE + """,
+r AS (SELECT postcode_district AS p, hk_concentration AS h, period = 'P2_bno_only' AS late, m, x FROM rel
+      WHERE period IN ('P0_baseline', 'P2_bno_only')),
+months AS (SELECT late, m, count(*) AS total FROM r GROUP BY ALL),
+own AS (SELECT p, late, m, count(*) AS n FROM r GROUP BY ALL),
+v AS (SELECT d.p, d.h, 'volume' AS what, months.late, coalesce(own.n, 0) / months.total AS x
+      FROM (SELECT DISTINCT p, h FROM r) d CROSS JOIN months
+      LEFT JOIN own ON own.p = d.p AND own.late = months.late AND own.m = months.m
+      UNION ALL SELECT p, h, 'price', late, x FROM r),
+ranks AS (SELECT p, what, late, rank() OVER (PARTITION BY p, what ORDER BY x)
+            + (count(*) OVER (PARTITION BY p, what, x) - 1) / 2 AS k FROM v),
+s AS (SELECT p, what, count(*) AS n, count(*) FILTER (late) AS b, count(*) FILTER (NOT late) AS a, var_samp(k) AS var
+      FROM ranks GROUP BY ALL),
+c AS (SELECT e.p, e.h, e.what, avg(sign(l.x - e.x)) AS c FROM v e JOIN v l ON e.p = l.p AND e.what = l.what
+      AND l.late AND NOT e.late GROUP BY ALL),
+z AS (SELECT c.*, a, b, CASE WHEN var > 0 THEN c * a * b / (2 * sqrt(a * b / n * var)) END AS z FROM c JOIN s USING (p, what))
+SELECT y.p AS postcode_district, y.h AS hk_concentration, y.a AS baseline_rows, y.b AS bno_rows,
+       y.c AS price_correlation, y.z AS price_z, w.c AS volume_correlation, w.z AS volume_z
+FROM z y JOIN z w ON y.p = w.p AND y.what = 'price' AND w.what = 'volume'
+"""
+
+DISTRICT_PRICE_BREAKS = RELATIVE + """,
+pairs AS (SELECT e.postcode_district AS p, e.m AS e, l.m AS l, sum(sign(l.x - e.x)) AS d, count(*) AS n
+          FROM rel e JOIN rel l ON e.postcode_district = l.postcode_district AND e.m < l.m GROUP BY ALL),
+splits AS (SELECT k.p, k.l AS m, sum(d) AS d, sum(n) AS n FROM (SELECT DISTINCT p, l FROM pairs) k
+           JOIN pairs ON pairs.p = k.p AND pairs.e < k.l AND pairs.l >= k.l GROUP BY ALL),
+best AS (SELECT * FROM splits QUALIFY row_number() OVER (PARTITION BY p ORDER BY abs(d) DESC, m) = 1)
+SELECT postcode_district, hk_concentration, count(*) AS rows, best.m AS break_month, any_value(d / n) AS shift_correlation,
+       (median(x) FILTER (rel.m >= best.m) / median(x) FILTER (rel.m < best.m) - 1) * 100 AS shift_pct
+FROM rel JOIN best ON p = postcode_district GROUP BY postcode_district, hk_concentration, best.m
+"""
