@@ -78,6 +78,23 @@ def test_silver_round_trip_partitions_by_int_year(spark, scratch, feed):
     assert sorted(sinks.read_silver(spark, f"{scratch}/silver").collect()) == first
 
 
+def test_a_failed_write_leaves_the_old_table(spark, scratch, feed):
+    silver = jobs.clean_bronze(feed([feed_row("{A}", 1, "2018-01-01 00:00"), feed_row("{B}", 2, "2019-01-01 00:00")]))
+    sinks.write_silver(silver, f"{scratch}/silver")
+    sinks.write_gold(silver, f"{scratch}/gold/sales")
+    broken = silver.withColumn("price", F.when(F.col("price") == 2, F.raise_error(F.lit("made up for the test")).cast("int")).otherwise(7))
+    for write, path in [(sinks.write_silver, f"{scratch}/silver"), (sinks.write_gold, f"{scratch}/gold/sales")]:
+        with pytest.raises(Exception, match="made up for the test"):
+            write(broken, path)
+        assert sorted(r["price"] for r in spark.read.parquet(path).collect()) == [1, 2]
+    assert sorted(os.listdir(scratch)) == ["gold", "silver"] and os.listdir(f"{scratch}/gold") == ["sales"]
+    # the next good write replaces all years and keeps the old table beside the new one
+    assert sinks.write_silver(silver.filter("year = 2018"), f"{scratch}/silver") == 1
+    assert [r["year"] for r in sinks.read_silver(spark, f"{scratch}/silver").collect()] == [2018]
+    (before,) = [p for p in os.listdir(scratch) if p.startswith("silver.before-")]
+    assert sinks.read_silver(spark, f"{scratch}/{before}").count() == 2
+
+
 def test_backfill_replaces_only_filled_years(spark, scratch, feed):
     history = feed([feed_row("{A}", 1, "2018-01-01 00:00"), feed_row("{B}", 2, "2019-01-01 00:00")], "pp-2018.csv")
     later = feed([feed_row("{C}", 3, "2019-06-01 00:00"), feed_row("{D}", 4, "2024-01-01 00:00")], "pp-2024.csv")
