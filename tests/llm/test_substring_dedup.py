@@ -73,5 +73,24 @@ def test_common_phrases_do_not_meet_in_one_task(spark, monkeypatch):
     assert got == brute_force(rows)
 
 
+def test_common_seeds_do_not_hide_rare_repeats(spark, monkeypatch):
+    """Made-up texts: a few share one common phrase, all others repeat passages of their own."""
+    rng = random.Random(13)
+
+    def some(n):
+        return "".join(rng.choice("abcdefghij ") for _ in range(n))
+
+    phrase = some(60)
+    texts = [some(150) + phrase + some(150) for _ in range(300)]
+    for _ in range(600):
+        passage = some(140)
+        texts += [some(120) + passage + some(120) for _ in range(2)]
+    rows = list(enumerate(texts))
+    monkeypatch.setattr(substring_dedup, "COMMON", 10)
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in removal_report(docs).collect()}
+    assert got == brute_force(rows)
+
+
 def test_empty_table(spark):
     assert removal_report(spark.createDataFrame([], "doc_id long, text string")).count() == 0
