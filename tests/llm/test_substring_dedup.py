@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
 
 from tidemark.llm import substring_dedup
 from tidemark.llm.substring_dedup import LENGTH, removal_report
@@ -92,5 +93,13 @@ def test_common_seeds_do_not_hide_rare_repeats(spark, monkeypatch):
     assert got == brute_force(rows)
 
 
+def test_texts_are_dealt_out_once(spark):
+    """The texts are by far the largest rows; all steps that need them share one shuffle."""
+    result = removal_report(spark.createDataFrame(made_up_texts(), "doc_id long, text string"))
+    result.collect()
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"ReusedExchange \[doc_id#\d+L?, text#\d+\]", plan)
+
+
 def test_empty_table(spark):
     assert removal_report(spark.createDataFrame([], "doc_id long, text string")).count() == 0
