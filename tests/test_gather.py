@@ -27,3 +27,11 @@ def test_crowded_ids_give_the_same_rows(drops, monkeypatch):
     usual = results()
     monkeypatch.setattr(gather, "CROWDED", 10)
     assert results() == usual and all(usual)
+
+
+def test_full_rows_are_not_sorted_before_the_shuffle(drops):
+    current = updates.apply_monthly_updates(*drops)
+    current.collect()
+    plan = current._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    before_shuffle = plan[plan.index("REPARTITION_BY_COL") :]
+    assert "Sort" not in before_shuffle.split("Union")[0]
