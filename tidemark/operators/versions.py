@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import pct_change, status_is
+from tidemark.functions.gather import per_id
 from tidemark.operators.updates import LIVE_STATUSES, merge_rows, own_key
 from tidemark.schemas import FEED_COLUMNS
 
@@ -27,6 +28,10 @@ def sale_version_history(history: DataFrame, monthly: DataFrame) -> DataFrame:
     more rows than there are drops.
     """
     rows = merge_rows(history, monthly).select("transaction_id", own_key(), F.col("_order._drop").alias("_drop"), F.struct(*FEED_COLUMNS).alias("_state"))
+    return per_id(rows, ["transaction_id", "_own"], _versions)
+
+
+def _versions(rows: DataFrame) -> DataFrame:
     states = rows.groupBy("transaction_id", "_own", "_drop").agg(F.max("_state").alias("_state"))
     in_order = Window.partitionBy("transaction_id", "_own").orderBy("_drop")
     before = F.lag("_state").over(in_order)
