@@ -1,6 +1,9 @@
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import feed_row
 from tidemark.functions import gather
@@ -29,6 +32,22 @@ def test_crowded_ids_give_the_same_rows(drops, monkeypatch):
     assert results() == usual and all(usual)
 
 
+def test_only_rows_of_repeated_ids_are_dealt_out(drops):
+    history, _ = drops
+    tag = lambda way: lambda some: some.select("transaction_id", F.lit(way).alias("way"))
+    found = gather.per_id(history, ["transaction_id"], tag("dealt"), alone=tag("stayed")).collect()
+    rows = Counter(r["transaction_id"] for r in history.collect())
+    assert Counter(r["transaction_id"] for r in found) == rows
+    assert all((r["way"] == "dealt") == (r["transaction_id"] is not None and rows[r["transaction_id"]] > 1) for r in found)
+
+
+def test_ids_that_share_a_mark_give_the_same_rows(drops, monkeypatch):
+    results = lambda: sorted(map(str, updates.apply_monthly_updates(*drops).collect() + updates.dedupe_transactions(drops[0]).collect()))
+    usual = results()
+    monkeypatch.setattr(gather, "WORDS", 1)
+    assert results() == usual
+
+
 def test_full_rows_are_not_sorted_before_the_shuffle(drops):
     current = updates.apply_monthly_updates(*drops)
     current.collect()
