@@ -205,3 +205,15 @@ def test_results_do_not_depend_on_the_ansi_setting(spark, feed):
         spark.conf.set("spark.sql.ansi.enabled", before)
     assert results[0] == results[2] and results[1] == results[3]
     assert len(results[0]) == 1
+
+
+def test_county_caps_leave_the_sales_where_they_are(spark, feed):
+    rows = feed([feed_row(f"{{A{i}}}", 100 + i, county="C1") for i in range(4)])
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        plan = jobs.clean_bronze(rows, cap_by=["county"], cap_rel_error=0.0)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(threshold, before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
