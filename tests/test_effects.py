@@ -76,3 +76,9 @@ def test_repeat_sales_index_of_known_prices(spark):
     for month, (n, index) in want.items():
         rows, found = got["high", month]
         assert rows == n and (found is None if index is None else math.isclose(found, index, rel_tol=1e-9))
+
+
+def test_repeat_sales_are_stored_once_for_all_sums(spark):
+    rows = [("A", "X", price, d(f"{month}-09"), "D", "N", "F", "high", "P0_baseline", "1") for month, price in (("2019-01", 5), ("2019-02", 6))]
+    table = effects.repeat_sales_index(spark.createDataFrame(rows, TAGGED), ["paon"])
+    assert table.inputFiles() and all("/resales/" in file for file in table.inputFiles())

@@ -44,7 +44,7 @@ def category_effects(cells: DataFrame) -> DataFrame:
     null where the rows do not determine it. A unit with a single row has no bearing.
     """
     cells = cells.select(F.struct("part").alias("part"), F.struct("unit").alias("unit"), "effects", F.col("n").cast("double"), "y")
-    single = cells.select("part", "unit", "n", "y", F.explode("effects").alias("effect"))
+    single = cells.select("part", "y", F.explode("effects").alias("effect"))
     names = [r[0] for r in single.select("effect").distinct().limit(MAX_EFFECTS + 1).collect()]
     if len(names) > MAX_EFFECTS:
         raise ValueError(f"more than {MAX_EFFECTS} named effects; make the largest category the unit")
@@ -57,10 +57,13 @@ def category_effects(cells: DataFrame) -> DataFrame:
     both = both.groupBy("part", "effect", "other").agg(F.sum("n").alias("value"))
 
     # less what each unit's mean takes from them
-    totals = cells.groupBy("part", "unit").agg(F.sum("n").alias("n"), F.sum("y").alias("y"))
-    in_unit = single.groupBy("part", "unit", "effect").agg(F.sum("n").alias("rows"))
-    in_unit = in_unit.groupBy("part", "unit").agg(F.collect_list("effect").alias("effects"), F.collect_list("rows").alias("rows"))
-    units = in_unit.join(totals, ["part", "unit"]).select(F.to_json("part").alias("key"), "effects", "rows", "n", "y")
+    in_unit = cells.groupBy("part", "unit").agg(
+        F.flatten(F.collect_list("effects")).alias("effects"),
+        F.flatten(F.collect_list(F.transform("effects", lambda _: F.col("n")))).alias("rows"),
+        F.sum("n").alias("n"),
+        F.sum("y").alias("y"),
+    )
+    units = in_unit.filter(F.size("effects") > 0).select(F.to_json("part").alias("key"), "effects", "rows", "n", "y")
 
     def means(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total: dict[str, np.ndarray] = {}
@@ -70,7 +73,8 @@ def category_effects(cells: DataFrame) -> DataFrame:
                     part = some.iloc[start : start + 1024]
                     rows = np.zeros((len(part), len(names)))
                     at = np.repeat(np.arange(len(part)), part["effects"].str.len())
-                    rows[at, [place[e] for e in np.concatenate(part["effects"].to_numpy())]] = np.concatenate(part["rows"].to_numpy())
+                    named = [place[e] for e in np.concatenate(part["effects"].to_numpy())]
+                    np.add.at(rows, (at, named), np.concatenate(part["rows"].to_numpy()))
                     per_row = rows / part["n"].to_numpy()[:, None]
                     taken = per_row.T @ np.column_stack([rows, part["y"].to_numpy()])
                     total[key] = total.get(key, 0) + taken

@@ -11,6 +11,7 @@ from tidemark.calendar import BASELINE
 from tidemark.functions.columns import year_month
 from tidemark.functions.least_squares import category_effects
 from tidemark.operators.cohorts import COMMUNITY_TIERS
+from tidemark.session import run_dir
 
 #: Columns that tell one property from another in the feed.
 PROPERTY_COLUMNS = ("postcode", "paon", "saon", "street")
@@ -56,10 +57,15 @@ def repeat_sales_index(tagged: DataFrame, property_columns: Sequence[str] = PROP
     sales = tagged.select(tier, F.struct(*property_columns).alias("unit"), year_month().alias(month), F.log("price").alias("y"))
     cells = sales.groupBy(tier, "unit", month).agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("y"))
     # counted by month already, so a window holds one row per month at most
-    repeats = cells.withColumn("months", F.count(F.lit(1)).over(Window.partitionBy(tier, "unit"))).filter("months > 1").drop("months")
+    resold = cells.withColumn("months", F.count(F.lit(1)).over(Window.partitionBy(tier, "unit"))).filter("months > 1").drop("months")
+    # stored, as the sales would otherwise be merged and counted again for each of the sums below
+    spark = tagged.sparkSession
+    stored = f"{run_dir(spark, 'resales')}/resales"
+    resold.write.parquet(stored)
+    repeats = spark.read.schema(resold.schema).parquet(stored)
     per_month = repeats.groupBy(tier, month).agg(F.sum("n").alias("repeat_sales"))
     months = per_month.withColumn("first", F.min(month).over(Window.partitionBy(tier)))
-    later = repeats.join(months.select(tier, "first").distinct(), tier)
+    later = repeats.join(F.broadcast(months.select(tier, "first").distinct()), tier)
     effects = F.when(F.col(month) == F.col("first"), F.array().cast("array<string>")).otherwise(F.array(month))
     found = category_effects(later.select(F.col(tier).alias("part"), "unit", effects.alias("effects"), "n", "y"))
     found = found.select(F.col("part").alias(tier), F.col("effect").alias(month), "estimate")
