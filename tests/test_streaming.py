@@ -58,6 +58,18 @@ def test_current_transactions_stream_equals_batch_merge(spark, scratch, feed):
     assert Counter(map(tuple, spark.read.parquet(f"{scratch}/current").collect())) == Counter(map(tuple, want))
 
 
+def test_current_transactions_keep_each_record_once(spark, scratch, feed):
+    """A drop adds its own records; those of other sales are neither loaded nor saved again."""
+    feed([feed_row("{A}", 100), feed_row("{A}", 120), feed_row("{B}", 200)], "pp-2020.csv").write.parquet(f"{scratch}/yearly")
+    _land(spark, f"{scratch}/monthly", "2024-01", [feed_row("{A}", 150, status="C")])
+    streams.stream_current_transactions(spark, f"{scratch}/yearly", f"{scratch}/monthly", f"{scratch}/state", f"{scratch}/ckpt")
+    _land(spark, f"{scratch}/monthly", "2024-02", [feed_row("{C}", 300)])
+    streams.stream_current_transactions(spark, f"{scratch}/yearly", f"{scratch}/monthly", f"{scratch}/state", f"{scratch}/ckpt")
+    kept = spark.read.parquet(f"{scratch}/state/keyed").select("batch", "transaction_id", "_win.price").collect()
+    assert sorted(map(tuple, kept)) == [(0, "{A}", 150), (0, "{B}", 200), (1, "{C}", 300)]
+    assert not os.path.exists(f"{scratch}/ckpt/keyed/state")
+
+
 def test_reading_before_any_batch_gives_empty_tables(spark, scratch):
     assert streams.read_drop_volumes(spark, f"{scratch}/none").count() == 0
     current = streams.read_current_transactions(spark, f"{scratch}/none")

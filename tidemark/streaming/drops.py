@@ -9,8 +9,8 @@ each run takes everything that has landed, in one or more micro-batches, and sto
 No watermark is used. Sales are registered months late and a later drop may change
 or delete a sale from any earlier year, so no row is ever too late to count.
 
-For large state (one entry per transaction id), configure the RocksDB state store
-(``spark.sql.streaming.stateStore.providerClass``) before the first run.
+The current sales are kept as a table, not in a state store: that would load and save every
+sale's record with each run, while a drop touches few of them.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.types import StructType
 
+from tidemark.functions.gather import per_id
 from tidemark.operators import updates
 from tidemark.schemas import FEED_COLUMNS, MONTHLY_SCHEMA, YEARLY_SCHEMA
 from tidemark.sources.drops import stream_monthly_drop_files
@@ -162,21 +163,19 @@ def stream_current_transactions(
 ) -> None:
     """Maintain the live set of sales as yearly and monthly drops land.
 
-    State is one record per transaction id: the greatest row so far in merge order
-    (see :mod:`tidemark.operators.updates`). A ``max`` is order-free, so a drop that
-    lands late still loses to a later drop month. Each micro-batch writes the ids it
-    touched under its batch number. Rows without an id need no state and are
-    appended as they come by a second query.
+    State is a table of records per transaction id: each micro-batch writes, under its
+    batch number, the greatest row in merge order (see :mod:`tidemark.operators.updates`)
+    of every id that it has. The greatest of an id's records is its current one. A ``max``
+    is order-free, so a drop that lands late still loses to a later drop month. Rows
+    without an id need no state and are appended as they come by a second query.
     """
     yearly = _drop_stream(spark, yearly_landing, YEARLY_SCHEMA, files_per_batch)
     monthly = _drop_stream(spark, monthly_landing, MONTHLY_SCHEMA, files_per_batch)
     rows = updates.merge_rows(yearly, monthly)
-    state = rows.filter(F.col("transaction_id").isNotNull()).groupBy("transaction_id").agg(
-        F.max(updates.ORDER).alias("_win")
-    )
+    write = _overwrite_batch(f"{out.rstrip('/')}/keyed")
+    known = rows.filter(F.col("transaction_id").isNotNull()).select("transaction_id", F.col(updates.ORDER).alias("_win"))
     keyed = (
-        state.writeStream.outputMode("update")
-        .foreachBatch(_overwrite_batch(f"{out.rstrip('/')}/keyed"))
+        known.writeStream.foreachBatch(lambda batch, batch_id: write(_latest_records(batch), batch_id))
         .option("checkpointLocation", f"{checkpoint.rstrip('/')}/keyed")
         .trigger(availableNow=True)
         .start()
@@ -195,6 +194,16 @@ def stream_current_transactions(
     _run(loose)
 
 
+def _latest_records(records: DataFrame) -> DataFrame:
+    """The greatest ``_win`` of each ``transaction_id``."""
+    return per_id(
+        records,
+        ["transaction_id"],
+        lambda some: some.groupBy("transaction_id").agg(F.max("_win").alias("_win")),
+        alone=lambda some: some.select("transaction_id", "_win"),
+    )
+
+
 def _keyed_schema() -> StructType:
     """Schema of the per-batch state updates: the id and its record in merge order."""
     fields = [T.StructField(c, T.IntegerType() if c == "price" else T.StringType()) for c in updates.MERGED_COLUMNS]
@@ -208,14 +217,12 @@ def _keyed_schema() -> StructType:
 def read_current_transactions(spark: SparkSession, out: str) -> DataFrame:
     """The live sales kept by :func:`stream_current_transactions`.
 
-    For each id the record of the latest batch wins (records only grow in merge
-    order, so that is also the greatest); it is live when its status is ``A`` or
-    ``C``. Rows without an id are added as they landed, when live.
+    For each id the greatest record of all batches wins; it is live when its status is
+    ``A`` or ``C``. Rows without an id are added as they landed, when live.
     """
     out = out.rstrip("/")
     keyed = _read_or_empty(spark, f"{out}/keyed", _keyed_schema())
-    latest = keyed.groupBy("transaction_id").agg(F.max("_win").alias("_win"))
-    current = latest.select(*[F.col(f"_win.{c}").alias(c) for c in updates.MERGED_COLUMNS])
+    current = _latest_records(keyed).select(*[F.col(f"_win.{c}").alias(c) for c in updates.MERGED_COLUMNS])
     merged_schema = ", ".join(
         f"{c} {'int' if c == 'price' else 'string'}" for c in FEED_COLUMNS + ["drop_month"]
     )
