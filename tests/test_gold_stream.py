@@ -1,12 +1,17 @@
 from __future__ import annotations
 
+import random
 from collections import Counter
+from statistics import median
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import area, feed_row
+from tidemark.functions import medians
 from tidemark.operators import cleaning, cohorts, metrics, updates, versions
 from tidemark.schemas import FEED_COLUMNS, GOLD_TABLES, MONTHLY_SCHEMA
+from tidemark.sources.commits import committed
 from tidemark.streaming import gold
 
 FIRST, SECOND = "2018-03-01 00:00", "2022-03-01 00:00"
@@ -61,6 +66,9 @@ def test_gold_follows_the_drops(spark, scratch, history, document, monkeypatch):
     _land(spark, args[0], "2024-03")
     gold.follow_drops(spark, *args)
     gold.follow_drops(spark, *args)
+    steps = committed(spark, root)
+    # drops that landed together were worked out in one go
+    assert steps["2024-01"] != steps["2024-02"] == steps["2024-03"]
 
     before = None
     for n in range(4):
@@ -77,3 +85,29 @@ def test_gold_follows_the_drops(spark, scratch, history, document, monkeypatch):
     assert _rows(gold.read_current_sales(spark, root)) == _rows(current)
     with pytest.raises(ValueError, match="comes before"):
         gold.apply_drop(spark.createDataFrame([], MONTHLY_SCHEMA), "2023-12", areas, root)
+
+
+def test_medians_after_each_step(spark):
+    """Made-up prices over many buckets, added and taken away in three steps."""
+    rng = random.Random(5)
+    held, rows, expected, touched = {g: [] for g in ("a", "b", None)}, [], {}, {}
+    for step in ("", "1", "2", "3"):
+        for group, prices in held.items():
+            if step and (group, step) in (("a", "2"), (None, "1"), (None, "3")):
+                continue
+            gone = rng.sample(prices, len(prices) if (group, step) == ("b", "2") else len(prices) // 3)
+            new = [rng.randrange(1, 2**31 - 1 if group is None else 60_000) for _ in range(0 if (group, step) == ("b", "2") else 40)]
+            for p in gone:
+                prices.remove(p)
+            prices += new
+            rows += [(group, step, p, n, n) for some, n in ((gone, -1), (new, 1)) for p in some]
+            if step:
+                touched.setdefault(group, []).append(step)
+                if prices:
+                    expected[group, step] = (median(prices), len(prices), sum(prices))
+    counts = spark.createDataFrame(rows, f"g string, step string, price int, {medians.N} long, {medians.IDS} long")
+    steps = spark.createDataFrame(list(touched.items()), "g string, _steps array<string>").select(F.struct("g").alias("_row"), "_steps")
+    after = medians.counts_after(counts, steps, ["g"], ["g"], "step")
+    got = {(r["g"], r["step"]): (r["median"], r["rows"], r["total"]) for r in medians.stats_from_counts(after, ["g", "step"]).collect()}
+    assert got == expected
+    assert after.count() < sum(size for _, size, _ in expected.values())

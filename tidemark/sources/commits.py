@@ -1,8 +1,9 @@
 """Tables that grow in steps, each visible only once it is complete.
 
-A step writes all of its files into a new folder and then commits it: one empty marker file
-under ``_commits``, created in a single operation. Readers go by the markers, so the files
-of a step that failed halfway are never read, and running it again starts a new folder.
+Steps that are built together write all of their files into one new folder. Then each is
+committed, in order: one empty marker file under ``_commits``, created in a single operation.
+Readers go by the markers, so what a failed run wrote for steps without one is never read, and
+running it again starts a new folder.
 """
 
 from __future__ import annotations
@@ -19,16 +20,17 @@ def _path(spark: SparkSession, path: str):
     return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def new_step(root: str, name: str) -> str:
-    """A new folder for one attempt at the named step."""
-    return f"{root.rstrip('/')}/{name}@{uuid.uuid4().hex[:12]}"
+def new_folder(root: str) -> str:
+    """A new folder for one attempt at one or more steps."""
+    return f"{root.rstrip('/')}/{uuid.uuid4().hex[:12]}"
 
 
-def commit(spark: SparkSession, step: str) -> None:
-    """Make a step from :func:`new_step` visible, after everything in it is written."""
-    root, name = step.rsplit("/", 1)
-    marker, fs = _path(spark, f"{root}/{_MARKERS}/{name}")
-    fs.create(marker, False).close()
+def commit(spark: SparkSession, folder: str, names: list[str]) -> None:
+    """Make the named steps in a folder from :func:`new_folder` visible, after everything in it is written."""
+    root, folder = folder.rsplit("/", 1)
+    for name in names:
+        marker, fs = _path(spark, f"{root}/{_MARKERS}/{name}@{folder}")
+        fs.create(marker, False).close()
 
 
 def committed(spark: SparkSession, root: str) -> dict[str, str]:
@@ -38,4 +40,4 @@ def committed(spark: SparkSession, root: str) -> dict[str, str]:
     if not fs.exists(markers):
         return {}
     names = sorted(m.getPath().getName() for m in fs.listStatus(markers))
-    return {name.split("@")[0]: f"{root}/{name}" for name in names}
+    return {name: f"{root}/{folder}" for name, folder in (n.split("@") for n in names)}
